@@ -1,0 +1,22 @@
+"""Result jobs agree with their reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from paddock.plans import results
+from paddock.plans.sql import reference_sql
+from tests.conftest import assert_same_rows, data_dir
+
+QUERIES = ["sessions_view", "latest_version", "dedupe_within_load", "current_session_results",
+           "results_table", "latest_rating", "pivot_ratings", "driver_profiles", "dim_drivers",
+           "check_dim_drivers", "last_start_per_season", "season_closing_rows", "rank_in_season",
+           "rating_distribution"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_sql(spark, name, folder):
+    source = data_dir(folder)
+    df = getattr(results, name)(spark, source)
+    assert_same_rows(df, source, reference_sql(name))
