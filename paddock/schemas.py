@@ -282,3 +282,9 @@ LICENSE_CATEGORIES = (
 
 # Rating shown for a category in which a driver has never been rated.
 DEFAULT_RATING = 1350
+
+
+@cache
+def history_schema() -> T.StructType:
+    """A result history row: the staged columns, then the load stamp."""
+    return T.StructType(list(staged_result().fields) + [T.StructField("loaddate", T.TimestampType(), True)])
