@@ -97,8 +97,15 @@ def staged_results(files: DataFrame) -> DataFrame:
     return stage_results(flat_results(files))
 
 
+def version_documents(docs: DataFrame, history: DataFrame, load_ts=None) -> DataFrame:
+    """Staged rows of a batch of parsed documents that the history has never seen, stamped with one load time."""
+    stage = stage_results(_flatten(docs))
+    fresh = unseen_rows(stage, history.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)
+    return fresh.withColumn(LOADDATE, load_timestamp(load_ts))
+
+
 def version_results(files: DataFrame, history: DataFrame, load_ts=None) -> DataFrame:
-    """Staged rows of a batch of files that the history has never seen, stamped with one load time."""
+    """Staged rows of a batch of landed files that the history has never seen, stamped with one load time."""
     stage = staged_results(files)
     fresh = unseen_rows(stage, history.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)
     return fresh.withColumn(LOADDATE, load_timestamp(load_ts))
