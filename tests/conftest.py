@@ -57,7 +57,8 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        # Structs: field values in declared order, as Spark rows give them.
+        return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return _norm(tuple(value))
     return value
