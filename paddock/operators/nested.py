@@ -90,19 +90,23 @@ def stage_results(flat: DataFrame) -> DataFrame:
     return conform(flat, staged_result(), defaults={"cust_id": 0})
 
 
-def cast_snapshot(df: DataFrame) -> DataFrame:
+def cast_snapshot(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Convert staged or history rows to the non-null snapshot types.
 
     Booleans become 0/1 small integers, the listed integer measures become
     doubles, license changes wrap into 0..255, other integers become 32-bit,
     timestamps are cut to whole seconds and every null takes the type's
-    default (0, '' or the epoch).
+    default (0, '' or the epoch).  Only ``columns`` are converted when given;
+    the others pass through unchanged.
     """
+    convert = set(columns) if columns is not None else None
     out = []
     for f in df.schema.fields:
         c = F.col(_q(f.name))
         name = f.name
-        if name in SNAPSHOT_SMALLINT_FLAGS:
+        if convert is not None and name not in convert:
+            pass
+        elif name in SNAPSHOT_SMALLINT_FLAGS:
             c = F.coalesce(c.cast("smallint"), F.lit(0).cast("smallint"))
         elif name in SNAPSHOT_WRAPPED_SMALLINTS:
             c = F.coalesce(F.pmod(c, F.lit(256)).cast("smallint"), F.lit(0).cast("smallint"))

@@ -33,12 +33,17 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                          out: str = "row_num", total: str | None = None,
-                         partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None, few_groups: bool = False) -> DataFrame:
     """Add 1-based positions within each group (nulls forming a group) by ``order``.
 
     Rows are sorted by group, then ``order``, then every other column, so only
     identical rows tie and the numbering is the same on every run.  With
     ``total`` set, the overall row count is added as that column.
+
+    The offsets table has one row per (range partition, group) present in it,
+    at most partitions + groups rows.  Pass ``few_groups`` when the number of
+    groups is bounded by the domain (such as category and season): the
+    offsets are then broadcast and the sorted rows are never shuffled again.
     """
     order = list(order)
     named = set(groups)
@@ -57,7 +62,7 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     offsets = slices.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if total:
         offsets = offsets.withColumn(total, F.sum("_n").over(Window.partitionBy()))
-    p, o = placed.alias("p"), offsets.alias("o")
+    p, o = placed.alias("p"), (F.broadcast(offsets) if few_groups else offsets).alias("o")
     cond = F.col("p._slice") == F.col("o._slice")
     for g in groups:
         cond = cond & F.col(f"p.{_q(g)}").eqNullSafe(F.col(f"o.{_q(g)}"))

@@ -146,7 +146,7 @@ def rank_in_season(closing: DataFrame) -> DataFrame:
                           rating_bucket("newi_rating").alias("irating_group"))
     ranked = number_within_groups(
         rows, SEASON_GROUP, [F.col("newi_rating").desc_nulls_last(), F.col("cust_id").asc_nulls_first()],
-        out="row_num", total="total_count")
+        out="row_num", total="total_count", few_groups=True)
     return ranked.select("cust_id", *SEASON_GROUP, "newi_rating", "irating_group", "total_count", "row_num")
 
 

@@ -62,8 +62,20 @@ def current_session_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_results(_history(spark, source_dir))
 
 
+def results_view(history: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Current results with their session's fields.
+
+    Sessions join on the history's own ``subsession_id`` before the snapshot
+    casts, so the join reuses the partitioning of the snapshot window instead
+    of shuffling the snapshot again.
+    """
+    newest = _latest(history, RESULT_KEY)
+    joined = ratings.with_session(newest, sessions)
+    return cast_snapshot(joined, columns=newest.columns).select(*newest.columns, *ratings.SESSION_FIELDS)
+
+
 def _results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ratings.with_session(current_results(_history(spark, source_dir)), _sessions(spark, source_dir))
+    return results_view(_history(spark, source_dir), _sessions(spark, source_dir))
 
 
 def results_table(spark: SparkSession, source_dir: str) -> DataFrame:
