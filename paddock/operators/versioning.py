@@ -17,6 +17,10 @@ from paddock.schemas import RESULT_KEY
 
 LOADDATE = "loaddate"
 
+# Largest number of batch digests (8 bytes each) shipped to every task of the
+# history scan; beyond it the semi-join shuffles both sides instead.
+MAX_BROADCAST_DIGESTS = 4_000_000
+
 
 def payload_columns(df: DataFrame, exclude: Sequence[str] = (LOADDATE,)) -> list[str]:
     """Every column of a history or staging frame except the load stamp."""
@@ -44,16 +48,19 @@ def unseen_rows(stage: DataFrame, history: DataFrame, columns: Sequence[str] | N
     """Stage rows equal (null-safely, over ``columns``) to no history row.
 
     Repeated stage rows all stay unless ``distinct`` is set.  History is first
-    cut down to the rows whose digest occurs in the stage: that semi-join
-    streams the history and only ships the stage's digests, and the
-    candidates left over are small enough for the exact anti-join that
-    follows to broadcast when adaptive execution measures them under the
-    threshold.
+    cut down to the rows whose digest occurs in the stage.  The stage's
+    distinct digests are counted first: when at most ``MAX_BROADCAST_DIGESTS``
+    they are broadcast, so the history is only scanned and never shuffled;
+    beyond that bound both sides shuffle on the digest.  The candidates left
+    over are then compared exactly, every column null-safe.
     """
     cols = list(columns) if columns is not None else payload_columns(stage)
     s = stage.select(*[_quoted(c) for c in cols]).withColumn("_digest", row_digest(cols))
     h = history.select(*[_quoted(c) for c in cols]).withColumn("_digest", row_digest(cols))
     stage_digests = s.select("_digest").distinct()
+    # One pass over the batch measures the broadcast side before it is shipped.
+    if stage_digests.count() <= MAX_BROADCAST_DIGESTS:
+        stage_digests = F.broadcast(stage_digests)
     candidates = h.join(stage_digests, "_digest", "left_semi").dropDuplicates()
     sa, ca = s.alias("stage"), candidates.alias("seen")
     cond = F.col("stage._digest") == F.col("seen._digest")

@@ -25,7 +25,7 @@ from paddock.operators.windows import sessions_in_windows
 from paddock.plans.ingest import accepted_docs, parse_result_files, version_documents
 from paddock.session import run_dir, use_utc
 from paddock.sources.fetch import detail_cascade
-from paddock.sources.files import table, write_json_landing
+from paddock.sources.files import table
 
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -52,7 +52,9 @@ def land(df: DataFrame, path: str, keys=("window_label",)) -> DataFrame:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
+        # Rebalancing by the keys keeps each label in few files, while adaptive
+        # execution splits a label holding a large share of the rows.
+        (df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys)
          .option("timestampFormat", LANDING_TIMESTAMP_FORMAT).option("ignoreNullFields", "false").json(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

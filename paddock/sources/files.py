@@ -53,7 +53,7 @@ def write_json_landing(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(*[F.col(f"`{k}`") for k in keys])
+        (df.hint("rebalance", *keys)
          .write.mode("overwrite").partitionBy(*keys)
          .option("ignoreNullFields", "false").json(path))
     finally:
