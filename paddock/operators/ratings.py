@@ -98,6 +98,16 @@ def driver_profiles(current: DataFrame) -> DataFrame:
 RATING_COLUMNS = tuple(f"{name}_rating" for _, name in LICENSE_CATEGORIES)
 
 
+def with_ratings(profiles: DataFrame, pivoted: DataFrame) -> DataFrame:
+    """Left-join pivoted ratings on ``cust_id`` alone: every name of a driver meets every rating row."""
+    return profiles.join(pivoted.drop("display_name"), "cust_id", "left")
+
+
+def with_total_count(df: DataFrame, name: str = "total_count") -> DataFrame:
+    """Add the overall row count to every row, computed once as a scalar subquery."""
+    return df.withColumn(name, df.select(F.count(F.lit(1))).scalar())
+
+
 def dim_drivers(current: DataFrame, history: DataFrame, sessions: DataFrame) -> DataFrame:
     """Driver dimension: profiles from current results with the latest ratings.
 
@@ -105,8 +115,8 @@ def dim_drivers(current: DataFrame, history: DataFrame, sessions: DataFrame) ->
     gives extra rows; the checks report them rather than hide them.
     """
     profiles = driver_profiles(current)
-    ratings = pivot_ratings(latest_rating(history, sessions)).drop("display_name")
-    return (profiles.join(ratings, "cust_id", "left")
+    pivoted = pivot_ratings(latest_rating(history, sessions))
+    return (with_ratings(profiles, pivoted)
             .select("cust_id", "display_name", "club_name", "country_code",
                     *[F.col(c).cast("bigint").alias(c) for c in RATING_COLUMNS])
             .distinct())

@@ -22,8 +22,8 @@ from paddock.operators.nested import weather_summaries as _weather_summaries
 from paddock.operators.ranking import top_per_group
 from paddock.operators.versioning import LOADDATE, replay_loads, unseen_rows as _unseen
 from paddock.schemas import car, season, schedule, season_document, track
-from paddock.session import run_dir, use_utc
-from paddock.sources.files import read_json_landing, table, write_json_landing
+from paddock.session import run_dir, shared_dir, use_utc
+from paddock.sources.files import read_json_landing, spread, table, write_json_landing
 
 FETCHED = "fetched_at"
 
@@ -57,26 +57,19 @@ def season_docs(docs: DataFrame) -> DataFrame:
     return parsed.select(FETCHED, "d.*")
 
 
-def season_headers(docs: DataFrame) -> DataFrame:
-    headers, _ = split_seasons(season_docs(docs), keep=(FETCHED,))
-    return headers
-
-
 def keyed_schedules(docs: DataFrame) -> DataFrame:
     """Every schedule element of every document with its stable key and the document's fetch time."""
     _, schedules = split_seasons(season_docs(docs), keep=(FETCHED,))
     return schedules
 
 
-def schedule_rows(docs: DataFrame) -> DataFrame:
-    """Schedules in the 29 declared columns with the fetch time."""
-    extended = T.StructType(list(schedule().fields) + [T.StructField(FETCHED, T.TimestampType())])
-    return conform(keyed_schedules(docs), extended)
-
-
 def forecast_pairs(docs: DataFrame) -> DataFrame:
     """Distinct (schedule key, forecast link) pairs over all documents, with the season."""
-    schedules = keyed_schedules(docs)
+    return forecast_pairs_of(keyed_schedules(docs))
+
+
+def forecast_pairs_of(schedules: DataFrame) -> DataFrame:
+    """Distinct (schedule key, forecast link) pairs of keyed schedules, with the season."""
     url = F.col("weather").getField("weather_url")
     return (schedules.where(url.isNotNull())
             .select("key_series_season_schedule", url.alias("weather_url"), "season_id")
@@ -115,18 +108,28 @@ def tracks_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog_history(table(spark, source_dir, "track_loads"), track())
 
 
+def season_history_of(parsed: DataFrame) -> DataFrame:
+    """Season-header history replayed from parsed season documents."""
+    headers, _ = split_seasons(parsed, keep=(FETCHED,))
+    return replay_loads(headers, FETCHED, [f.name for f in season().fields])
+
+
+def schedule_history_of(schedules: DataFrame) -> DataFrame:
+    """Schedule history replayed from keyed schedule rows."""
+    extended = T.StructType(list(schedule().fields) + [T.StructField(FETCHED, T.TimestampType())])
+    return replay_loads(conform(schedules, extended), FETCHED, [f.name for f in schedule().fields])
+
+
 def seasons_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned season headers (documents without their schedules)."""
     use_utc(spark)
-    headers = season_headers(table(spark, source_dir, "season_docs"))
-    return replay_loads(headers, FETCHED, [f.name for f in season().fields])
+    return season_history_of(season_docs(spread(table(spark, source_dir, "season_docs"))))
 
 
 def schedules_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned weekly schedules keyed by season and week."""
     use_utc(spark)
-    rows = schedule_rows(table(spark, source_dir, "season_docs"))
-    return replay_loads(rows, FETCHED, [f.name for f in schedule().fields])
+    return schedule_history_of(keyed_schedules(spread(table(spark, source_dir, "season_docs"))))
 
 
 def unseen_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,7 +141,7 @@ def unseen_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def schedule_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stable key of every distinct (season, week) among all schedules."""
     use_utc(spark)
-    schedules = keyed_schedules(table(spark, source_dir, "season_docs"))
+    schedules = keyed_schedules(spread(table(spark, source_dir, "season_docs")))
     return (schedules.where(F.col("season_id").isNotNull() & F.col("race_week_num").isNotNull())
             .select("season_id", "race_week_num").distinct()
             .withColumn("key_series_season_schedule", schedule_key_expr("season_id", "race_week_num")))
@@ -153,24 +156,31 @@ def _land(spark: SparkSession, df: DataFrame, name: str, target: str | None) ->
 def season_weather(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Weather of every schedule of every download, landed by season and read back."""
     use_utc(spark)
-    weather = extract_weather(keyed_schedules(table(spark, source_dir, "season_docs")))
+    weather = extract_weather(keyed_schedules(spread(table(spark, source_dir, "season_docs"))))
     return _land(spark, weather, "season_weather", target)
 
 
 def weather_summaries(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Weather summaries where present, landed by season and read back."""
     use_utc(spark)
-    summaries = _weather_summaries(keyed_schedules(table(spark, source_dir, "season_docs")))
+    summaries = _weather_summaries(keyed_schedules(spread(table(spark, source_dir, "season_docs"))))
     return _land(spark, summaries, "weather_summaries", target)
 
 
 def forecast_options(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Forecast options where present, landed by season and read back."""
     use_utc(spark)
-    options = _forecast_options(keyed_schedules(table(spark, source_dir, "season_docs")))
+    options = _forecast_options(keyed_schedules(spread(table(spark, source_dir, "season_docs"))))
     return _land(spark, options, "forecast_options", target)
 
 
+def land_forecast_points(spark: SparkSession, schedules: DataFrame, responses: DataFrame, target: str) -> DataFrame:
+    """Land forecast points of keyed schedules by season, and the failed links beside them."""
+    points, failed = forecast_points_of(forecast_pairs_of(schedules), responses)
+    failed.write.mode("overwrite").json(target + "_failed_fetches")
+    return _land(spark, points, "forecast_points", target).drop("season_id")
+
+
 def forecast_points(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Forecast points of every schedule's link, landed by season and read back.
 
@@ -178,34 +188,40 @@ def forecast_points(spark: SparkSession, source_dir: str, target: str | None = N
     failed fetches.
     """
     use_utc(spark)
-    pairs = forecast_pairs(table(spark, source_dir, "season_docs"))
-    points, failed = forecast_points_of(pairs, table(spark, source_dir, "forecast_responses"))
     target = target or os.path.join(run_dir(spark, "forecast_points"), "forecast_points")
-    failed.write.mode("overwrite").json(target + "_failed_fetches")
-    landed = _land(spark, points, "forecast_points", target)
-    return landed.drop("season_id")
+    return land_forecast_points(spark, keyed_schedules(spread(table(spark, source_dir, "season_docs"))),
+                                spread(table(spark, source_dir, "forecast_responses")), target)
 
 
 def daily_catalog_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Daily refresh: write the four catalog histories and land the four weather datasets.
 
+    Season documents are parsed once; the parsed documents are checkpointed
+    to the shared folder and every season output derives from them.
     Returns one row per output with the number of rows it holds.
     """
     use_utc(spark)
+    shared_dir(spark)
     root = target or run_dir(spark, "daily_catalog_refresh")
+    parsed = season_docs(spread(table(spark, source_dir, "season_docs"))).checkpoint()
+    _, schedules = split_seasons(parsed, keep=(FETCHED,))
+    histories = (("cars_history", catalog_history(table(spark, source_dir, "car_loads"), car())),
+                 ("tracks_history", catalog_history(table(spark, source_dir, "track_loads"), track())),
+                 ("seasons_history", season_history_of(parsed)),
+                 # Schedules load after the season headers of the same download.
+                 ("schedules_history", schedule_history_of(schedules)))
     outputs = {}
-    for name, build in (("cars_history", cars_history), ("tracks_history", tracks_history),
-                        ("seasons_history", seasons_history)):
+    for name, df in histories:
         path = os.path.join(root, name)
-        build(spark, source_dir).write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         outputs[name] = spark.read.parquet(path)
-    # Schedules load after the season headers of the same download.
-    path = os.path.join(root, "schedules_history")
-    schedules_history(spark, source_dir).write.mode("overwrite").parquet(path)
-    outputs["schedules_history"] = spark.read.parquet(path)
-    for name, land in (("season_weather", season_weather), ("weather_summaries", weather_summaries),
-                       ("forecast_options", forecast_options), ("forecast_points", forecast_points)):
-        outputs[name] = land(spark, source_dir, os.path.join(root, name))
+    landings = (("season_weather", extract_weather(schedules)),
+                ("weather_summaries", _weather_summaries(schedules)),
+                ("forecast_options", _forecast_options(schedules)))
+    for name, df in landings:
+        outputs[name] = _land(spark, df, name, os.path.join(root, name))
+    outputs["forecast_points"] = land_forecast_points(
+        spark, schedules, spread(table(spark, source_dir, "forecast_responses")), os.path.join(root, "forecast_points"))
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
               for name, df in outputs.items()]
     out = counts[0]

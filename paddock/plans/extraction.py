@@ -23,9 +23,9 @@ from paddock.operators.ratings import sessions_view
 from paddock.operators.windows import extraction_windows as _windows
 from paddock.operators.windows import sessions_in_windows
 from paddock.plans.ingest import accepted_docs, parse_result_files, version_documents
-from paddock.session import run_dir, use_utc
+from paddock.session import run_dir, shared_dir, use_utc
 from paddock.sources.fetch import detail_cascade
-from paddock.sources.files import table
+from paddock.sources.files import spread, table
 
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -77,21 +77,26 @@ def extract(windows: DataFrame, hits: DataFrame, files: DataFrame, lap_chunks: D
     """Extract sessions of the windows and land search hits, results, lap charts and event logs.
 
     Returns the four landings read back, each with its ``window_label``, plus
-    the failed calls.
+    the failed calls.  The sessions picked and their result documents are
+    computed once and checkpointed to the shared folder, so the landings and
+    the call cascade never parse the landed files again.
     """
+    shared_dir(windows.sparkSession)
     sessions = sessions_view(hits)
     in_windows = sessions_in_windows(windows, sessions)
     labels = windows.select("run_id", "window_start", "window_label")
-    picked = in_windows.join(labels, ["run_id", "window_start"]).select("subsession_id", "window_label").distinct()
+    picked = (in_windows.join(labels, ["run_id", "window_start"])
+              .select("subsession_id", "window_label").distinct().checkpoint())
+    documents = (newest_documents(files).join(picked.select("subsession_id").distinct(), "subsession_id", "left_semi")
+                 .checkpoint())
     newest_hits = top_per_group(hits, ["subsession_id"], [F.col("landed_at").desc()]).drop("file_name")
     search = newest_hits.join(picked, "subsession_id")
-    documents = newest_documents(files)
     kept, failed = detail_cascade(
         picked.select("subsession_id"),
         {"result": documents.select("subsession_id"),
          "lap_chart": lap_chunks.select("subsession_id"),
          "event_log": log_chunks.select("subsession_id")})
-    wanted = picked.join(kept, "subsession_id")
+    wanted = picked.join(kept, "subsession_id").checkpoint()
     results = documents.join(wanted.where("kind = 'result'").select("subsession_id", "window_label"), "subsession_id")
     laps = lap_chart_rows(lap_chunks).join(
         wanted.where("kind = 'lap_chart'").select("subsession_id", "window_label"), "subsession_id")
@@ -143,7 +148,7 @@ def fetch_session_details(spark: SparkSession, source_dir: str, target: str | No
     """
     use_utc(spark)
     hits = table(spark, source_dir, "search_hits")
-    documents = newest_documents(table(spark, source_dir, "result_files"))
+    documents = newest_documents(spread(table(spark, source_dir, "result_files")))
     kept, failed = detail_cascade(
         hits.select("subsession_id").distinct(),
         {"result": documents.select("subsession_id"),
@@ -185,8 +190,9 @@ def land_event_logs(spark: SparkSession, source_dir: str, target: str | None = N
 
 
 def _sources(spark: SparkSession, source_dir: str):
-    return [table(spark, source_dir, n) for n in
-            ("search_hits", "result_files", "lap_chart_chunks", "event_log_chunks")]
+    hits, files, laps, logs = (table(spark, source_dir, n) for n in
+                               ("search_hits", "result_files", "lap_chart_chunks", "event_log_chunks"))
+    return [hits, spread(files), laps, logs]
 
 
 def extract_windows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

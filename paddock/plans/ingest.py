@@ -20,7 +20,7 @@ from paddock.operators.nested import result_headers, stage_results
 from paddock.operators.versioning import LOADDATE, unseen_rows
 from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document
 from paddock.session import run_dir, use_utc
-from paddock.sources.files import append_history, compact_to_parquet, table
+from paddock.sources.files import append_history, compact_to_parquet, spread, table
 from paddock.sources.json_docs import CORRUPT, _PARSE_OPTIONS
 
 FILE_COLUMNS = ("file_name", "landed_at")
@@ -128,7 +128,7 @@ def file_index(files: DataFrame) -> DataFrame:
 # Jobs over the source tables.
 
 def _files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return table(spark, source_dir, "result_files")
+    return spread(table(spark, source_dir, "result_files"))
 
 
 def read_json_documents(spark: SparkSession, source_dir: str) -> DataFrame:

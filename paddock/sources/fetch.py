@@ -48,6 +48,33 @@ def fetch_session_details(sessions: DataFrame, fetch: Callable[[str, int], str],
     return ids.mapInPandas(calls, CALL_SCHEMA)
 
 
+SEARCH_SCHEMA = "run_id bigint, window_start timestamp, subsession_id bigint, hit string, error string"
+
+
+def search_sessions(windows: DataFrame, search: Callable[[str, str], list[dict]], partitions: int = 8) -> DataFrame:
+    """Call ``search(api_begin, api_end)`` once per window; one row per session hit returned.
+
+    The search returns the sessions that finished inside the minute-precision
+    bounds.  A failed search gives one row with the error and no session.
+    """
+    import json
+
+    def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for run_id, start, begin, end in batch[["run_id", "window_start", "api_begin", "api_end"]].itertuples(
+                    index=False):
+                try:
+                    for hit in search(begin, end):
+                        rows.append((run_id, start, int(hit["subsession_id"]), json.dumps(hit), None))
+                except Exception as exc:
+                    rows.append((run_id, start, None, None, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(rows, columns=["run_id", "window_start", "subsession_id", "hit", "error"])
+
+    todo = windows.select("run_id", "window_start", "api_begin", "api_end").repartition(partitions)
+    return todo.mapInPandas(calls, SEARCH_SCHEMA)
+
+
 def fetch_url_column(df: DataFrame, url_col: str, fetch: Callable[[str], str], partitions: int = 8) -> DataFrame:
     """Fetch every distinct non-null URL once; returns ``(url, body, error)`` to join back."""
 

@@ -35,6 +35,20 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return tables(spark, source_dir, name)[0]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores before heavy per-row work.
+
+    Parsing JSON bodies is the costly step of several jobs; a table stored as
+    one file would parse in a single task.  Tables already split into at
+    least as many partitions as cores are left alone, so large inputs pay no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cluster_by(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Range-partition and sort by ``keys`` before a write, so files carry tight min/max statistics."""
     cols = [F.col(f"`{k}`") for k in keys]

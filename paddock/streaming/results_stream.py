@@ -27,10 +27,16 @@ FILE_SCHEMA = "file_name string, landed_at timestamp, body string"
 
 
 def landed_json_stream(spark: SparkSession, path: str, glob: str = "*-results.json",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw landed JSON files under ``path`` as a stream of ``(file_name, landed_at, body)``."""
+                       max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
+    """Raw landed JSON files under ``path`` as a stream of ``(file_name, landed_at, body)``.
+
+    With ``archive_dir``, files are moved there once their micro-batch has
+    committed, so the landing folder only holds files still to process.
+    """
     reader = (spark.readStream.format("text").option("wholetext", True)
               .option("pathGlobFilter", glob))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(

@@ -99,3 +99,25 @@ def test_landing_round_trip_keeps_types(spark):
     assert back.schema == df.schema
     assert back.collect() == df.collect()
     assert back.where(F.col("note").isNull()).count() == 1
+
+
+def test_load_json_reads_arrays_objects_and_lines(spark):
+    from paddock.sources.json_docs import load_json, read_landed_files
+    root = tempfile.mkdtemp(prefix="loadjson-")
+    with open(os.path.join(root, "a-cars.json"), "w") as fh:
+        json.dump([{"car_id": 1, "car_name": "A", "extra": 5}, {"car_id": 2, "price": 9.5}], fh)
+    with open(os.path.join(root, "b-cars.json"), "w") as fh:
+        json.dump({"car_id": 3, "car_name": {"nested": True}}, fh)
+    schema = "car_id bigint, car_name string, price double"
+    got = sorted(tuple(r) for r in load_json(spark, os.path.join(root, "*-cars.json"), schema).collect())
+    assert got[:2] == [(1, "A", None), (2, None, 9.5)]
+    # An object in a text field arrives as its JSON text.
+    assert got[2][0] == 3 and json.loads(got[2][1]) == {"nested": True}
+    lines = os.path.join(root, "lines")
+    os.makedirs(lines)
+    with open(os.path.join(lines, "part.json"), "w") as fh:
+        fh.write('{"car_id": 4}\n{"car_id": 5, "car_name": "E"}\n')
+    assert load_json(spark, lines, schema, lines=True).count() == 2
+    files = read_landed_files(spark, root, glob="*-cars.json")
+    assert sorted(r.file_name for r in files.collect()) == ["a-cars.json", "b-cars.json"]
+    assert read_landed_files(spark, os.path.join(root, "missing")).count() == 0
