@@ -92,7 +92,9 @@ def pivot_ratings(latest: DataFrame, default: int | None = None) -> DataFrame:
 
 def driver_profiles(current: DataFrame) -> DataFrame:
     """Distinct (driver, name, club, country) over current results; text compares exactly."""
-    return real_drivers(current).select("cust_id", "display_name", "club_name", "country_code").distinct()
+    return (real_drivers(current)
+            .select(F.col("cust_id").cast("bigint").alias("cust_id"), "display_name", "club_name", "country_code")
+            .distinct())
 
 
 RATING_COLUMNS = tuple(f"{name}_rating" for _, name in LICENSE_CATEGORIES)
@@ -124,7 +126,8 @@ def dim_drivers(current: DataFrame, history: DataFrame, sessions: DataFrame) ->
 
 def last_start_per_season(results: DataFrame) -> DataFrame:
     """Greatest start time per driver, category and season over all rows (nulls form groups)."""
-    return results.groupBy(*DRIVER_SEASON).agg(F.max("start_time").alias("last_start"))
+    return (results.groupBy(F.col("cust_id").cast("bigint").alias("cust_id"), *SEASON_GROUP)
+            .agg(F.max("start_time").alias("last_start")))
 
 
 def season_closing_rows(results: DataFrame, last_starts: DataFrame | None = None) -> DataFrame:
@@ -139,7 +142,8 @@ def season_closing_rows(results: DataFrame, last_starts: DataFrame | None = None
         last_starts = last_start_per_season(results)
     closes = last_starts.select(F.col("cust_id").alias("_cust"), F.col("last_start"))
     rows = rated_races(results).select(
-        "cust_id", *SEASON_GROUP, "subsession_id", "start_time",
+        F.col("cust_id").cast("bigint").alias("cust_id"), *SEASON_GROUP,
+        F.col("subsession_id").cast("bigint").alias("subsession_id"), "start_time",
         F.col("newi_rating").cast("bigint").alias("newi_rating"))
     matched = rows.join(closes, (F.col("cust_id") == F.col("_cust")) & (F.col("start_time") == F.col("last_start")))
     return matched.select("cust_id", *SEASON_GROUP, "subsession_id", "start_time", "newi_rating")
@@ -152,7 +156,7 @@ def rank_in_season(closing: DataFrame) -> DataFrame:
     added to every row.  The numbering is balanced even when one category
     season holds most rows.
     """
-    rows = closing.select("cust_id", *SEASON_GROUP, "newi_rating",
+    rows = closing.select(F.col("cust_id").cast("bigint").alias("cust_id"), *SEASON_GROUP, "newi_rating",
                           rating_bucket("newi_rating").alias("irating_group"))
     ranked = number_within_groups(
         rows, SEASON_GROUP, [F.col("newi_rating").desc_nulls_last(), F.col("cust_id").asc_nulls_first()],

@@ -178,7 +178,9 @@ def land_forecast_points(spark: SparkSession, schedules: DataFrame, responses: D
     """Land forecast points of keyed schedules by season, and the failed links beside them."""
     points, failed = forecast_points_of(forecast_pairs_of(schedules), responses)
     failed.write.mode("overwrite").json(target + "_failed_fetches")
-    return _land(spark, points, "forecast_points", target).drop("season_id")
+    landed = _land(spark, points, "forecast_points", target)
+    return landed.select("key_series_season_schedule", "weather_url",
+                         *[c for c in landed.columns if c not in ("key_series_season_schedule", "weather_url", "season_id")])
 
 
 def forecast_points(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
