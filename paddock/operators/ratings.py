@@ -190,3 +190,24 @@ def with_prior_year(ranked: DataFrame, missing=0) -> DataFrame:
 def rating_distribution(results: DataFrame, missing=0) -> DataFrame:
     """Season-closing rating, bucket and rank per driver, category and season, beside the prior year's."""
     return with_prior_year(rank_in_season(season_closing_rows(results)), missing=missing)
+
+
+def rating_histogram(ranked: DataFrame) -> DataFrame:
+    """Drivers per 50-point bucket of each category season, with shares of the season.
+
+    ``share`` is the bucket's part of the season's closing rows and
+    ``top_share`` the part at or above the bucket.  The rows are first
+    aggregated to one per season and bucket, so the season windows run over
+    a table whose size is bounded by seasons times buckets.
+    """
+    from pyspark.sql import Window
+
+    buckets = ranked.groupBy(*SEASON_GROUP, "irating_group").agg(F.count(F.lit(1)).alias("drivers"))
+    season = Window.partitionBy(*SEASON_GROUP)
+    from_top = season.orderBy(F.col("irating_group").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    return (buckets
+            .withColumn("season_drivers", F.sum("drivers").over(season))
+            .withColumn("at_or_above", F.sum("drivers").over(from_top))
+            .select(*SEASON_GROUP, "irating_group", "drivers", "season_drivers",
+                    (F.col("drivers") / F.col("season_drivers")).alias("share"), "at_or_above",
+                    (F.col("at_or_above") / F.col("season_drivers")).alias("top_share")))

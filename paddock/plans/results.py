@@ -137,6 +137,12 @@ def rank_in_season(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.rank_in_season(ratings.season_closing_rows(_results(spark, source_dir)))
 
 
+def rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drivers per rating bucket of every category season, with shares of the season."""
+    use_utc(spark)
+    return ratings.rating_histogram(ratings.rank_in_season(ratings.season_closing_rows(_results(spark, source_dir))))
+
+
 def build_rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.rating_distribution(_results(spark, source_dir))
 
@@ -156,5 +162,5 @@ __all__ = [
     "sessions_view", "latest_version", "dedupe_within_load", "current_session_results",
     "results_table", "latest_rating", "pivot_ratings", "driver_profiles", "dim_drivers",
     "check_dim_drivers", "last_start_per_season", "season_closing_rows", "rank_in_season",
-    "rating_distribution", "current_results", "F",
+    "rating_distribution", "rating_histogram", "current_results", "F",
 ]
