@@ -15,15 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on; a cluster's own configuration may add more.
-# Shuffle partitions are sized by bytes, not by core count: a large
-# ``spark.sql.shuffle.partitions`` is coalesced at runtime to partitions of
-# about the advisory size, and skewed partitions of joins are split.
+# A large ``spark.sql.shuffle.partitions`` is coalesced at runtime towards the
+# advisory size (never below the cluster's parallelism, so small outputs such
+# as per-window landings still write in parallel), and skewed partitions of
+# joins are split.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
