@@ -8,10 +8,7 @@ folder of the session and return the published table read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.operators import quality, ratings
 from paddock.operators.nested import cast_snapshot
@@ -152,15 +149,3 @@ def rating_distribution(spark: SparkSession, source_dir: str, target: str | None
     use_utc(spark)
     target = target or run_dir(spark, "rating_distribution")
     return publish_table(build_rating_distribution(spark, source_dir), target)
-
-
-def history_path(source_dir: str) -> str:
-    return os.path.join(source_dir, "result_history.parquet")
-
-
-__all__ = [
-    "sessions_view", "latest_version", "dedupe_within_load", "current_session_results",
-    "results_table", "latest_rating", "pivot_ratings", "driver_profiles", "dim_drivers",
-    "check_dim_drivers", "last_start_per_season", "season_closing_rows", "rank_in_season",
-    "rating_distribution", "rating_histogram", "current_results", "F",
-]
