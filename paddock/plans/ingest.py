@@ -19,7 +19,7 @@ from paddock.operators.nested import flatten_session_results as _flatten
 from paddock.operators.nested import result_headers, stage_results
 from paddock.operators.versioning import LOADDATE, unseen_rows
 from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document
-from paddock.session import run_dir, use_utc
+from paddock.session import run_dir, shared_dir, use_utc
 from paddock.sources.files import append_history, compact_to_parquet, spread, table
 from paddock.sources.json_docs import CORRUPT, _PARSE_OPTIONS
 
@@ -97,16 +97,24 @@ def staged_results(files: DataFrame) -> DataFrame:
     return stage_results(flat_results(files))
 
 
+def _staged_once(stage: DataFrame) -> DataFrame:
+    # Change detection reads the batch three times (to size the broadcast,
+    # for the semi-join and for the anti-join); a checkpoint in the shared
+    # folder keeps the JSON from being parsed three times.
+    shared_dir(stage.sparkSession)
+    return stage.checkpoint()
+
+
 def version_documents(docs: DataFrame, history: DataFrame, load_ts=None) -> DataFrame:
     """Staged rows of a batch of parsed documents that the history has never seen, stamped with one load time."""
-    stage = stage_results(_flatten(docs))
+    stage = _staged_once(stage_results(_flatten(docs)))
     fresh = unseen_rows(stage, history.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)
     return fresh.withColumn(LOADDATE, load_timestamp(load_ts))
 
 
 def version_results(files: DataFrame, history: DataFrame, load_ts=None) -> DataFrame:
     """Staged rows of a batch of landed files that the history has never seen, stamped with one load time."""
-    stage = staged_results(files)
+    stage = _staged_once(staged_results(files))
     fresh = unseen_rows(stage, history.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)
     return fresh.withColumn(LOADDATE, load_timestamp(load_ts))
 

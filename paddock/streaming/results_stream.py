@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.plans.ingest import version_results
 from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema
+from paddock.sources.files import spread
 
 FILE_SCHEMA = "file_name string, landed_at timestamp, body string"
 
@@ -78,7 +79,7 @@ def version_stream(files: DataFrame, history_path: str, checkpoint: str,
         seen = appended_history(spark, history_path, exclude_batch=batch_id)
         if base_history is not None:
             seen = base_history.select(*history_schema().fieldNames()).unionByName(seen)
-        fresh = version_results(batch, seen.select(*STAGED_RESULT_COLUMNS, "loaddate"), load_ts)
+        fresh = version_results(spread(batch), seen.select(*STAGED_RESULT_COLUMNS, "loaddate"), load_ts)
         fresh.write.mode("overwrite").parquet(os.path.join(history_path, f"batch={batch_id}"))
 
     writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
