@@ -22,6 +22,15 @@ LOADDATE = "loaddate"
 MAX_BROADCAST_DIGESTS = 4_000_000
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
+
+    Beyond the bound it is returned unmarked and the join shuffles both sides.
+    The count is one pass over ``df``, which is the small side of the join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def payload_columns(df: DataFrame, exclude: Sequence[str] = (LOADDATE,)) -> list[str]:
     """Every column of a history or staging frame except the load stamp."""
     return [c for c in df.columns if c not in set(exclude)]
@@ -57,10 +66,7 @@ def unseen_rows(stage: DataFrame, history: DataFrame, columns: Sequence[str] | N
     cols = list(columns) if columns is not None else payload_columns(stage)
     s = stage.select(*[_quoted(c) for c in cols]).withColumn("_digest", row_digest(cols))
     h = history.select(*[_quoted(c) for c in cols]).withColumn("_digest", row_digest(cols))
-    stage_digests = s.select("_digest").distinct()
-    # One pass over the batch measures the broadcast side before it is shipped.
-    if stage_digests.count() <= MAX_BROADCAST_DIGESTS:
-        stage_digests = F.broadcast(stage_digests)
+    stage_digests = bounded_broadcast(s.select("_digest").distinct(), MAX_BROADCAST_DIGESTS)
     candidates = h.join(stage_digests, "_digest", "left_semi").dropDuplicates()
     sa, ca = s.alias("stage"), candidates.alias("seen")
     cond = F.col("stage._digest") == F.col("seen._digest")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.operators import quality, ratings
 from paddock.operators.nested import cast_snapshot
 from paddock.operators.versioning import dedupe_within_load as _dedupe
+from paddock.operators.versioning import MAX_BROADCAST_DIGESTS, bounded_broadcast
 from paddock.operators.versioning import latest_version as _latest
 from paddock.schemas import RESULT_KEY
 from paddock.session import run_dir, use_utc
@@ -53,6 +54,21 @@ def current_results(history: DataFrame) -> DataFrame:
     return cast_snapshot(_latest(history, RESULT_KEY))
 
 
+def advance_snapshot(previous: DataFrame, appended: DataFrame) -> DataFrame:
+    """The snapshot after a load, from the previous snapshot and the rows that load appended.
+
+    A load stamps its rows with a ``loaddate`` newer than any in the history,
+    so for every key it touches its newest row replaces the previous version
+    and every other key keeps its row.  The previous snapshot is only scanned:
+    the touched keys are broadcast when a count bounds them, so the full
+    history is never read or shuffled for an hourly refresh.
+    """
+    fresh = cast_snapshot(_latest(appended, RESULT_KEY))
+    touched = bounded_broadcast(fresh.select(*RESULT_KEY).distinct(), MAX_BROADCAST_DIGESTS)
+    kept = previous.join(touched, list(RESULT_KEY), "left_anti").select(*previous.columns)
+    return kept.unionByName(fresh)
+
+
 def current_session_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current state of every result, cast to the snapshot types."""
     use_utc(spark)

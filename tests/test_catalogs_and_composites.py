@@ -93,3 +93,28 @@ def test_hourly_refresh_appends_the_batch_versioning(spark):
     assert summary["current_session_results"] == history.unionByName(appended).distinct().count()
     assert summary["results"] == summary["current_session_results"]
     assert results.current_session_results(spark, source).count() <= summary["current_session_results"]
+
+
+def test_advanced_snapshot_equals_full_rebuild(spark):
+    from paddock.plans.results import advance_snapshot, current_results
+    from tests.conftest import spark_rows
+    source = data_dir("sf0.01")
+    history = table(spark, source, "result_history")
+    appended = ingest.session_results_history(spark, source)
+    rebuilt = current_results(history.unionByName(appended))
+    advanced = advance_snapshot(current_results(history), appended)
+    assert spark_rows(advanced) == spark_rows(rebuilt)
+    assert advanced.count() > history.select("subsession_id").distinct().count()
+
+
+def test_hourly_refresh_from_previous_snapshot(spark):
+    import os
+    import tempfile
+    from paddock.plans.results import current_results
+    source = data_dir("sf0.01")
+    previous = os.path.join(tempfile.mkdtemp(prefix="snapshot-"), "current")
+    current_results(table(spark, source, "result_history")).write.parquet(previous)
+    full = {r.output: r.rows for r in refresh.hourly_results_refresh(spark, source).collect()}
+    advanced = {r.output: r.rows for r in
+                refresh.hourly_results_refresh(spark, source, previous_snapshot=previous).collect()}
+    assert advanced == full
