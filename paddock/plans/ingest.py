@@ -21,7 +21,7 @@ from paddock.operators.versioning import LOADDATE, unseen_rows
 from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document
 from paddock.session import run_dir, shared_dir, use_utc
 from paddock.sources.files import append_history, compact_to_parquet, spread, table
-from paddock.sources.json_docs import CORRUPT, _PARSE_OPTIONS
+from paddock.sources.json_docs import accepted_documents, parse_json_arrays, rejected
 
 FILE_COLUMNS = ("file_name", "landed_at")
 
@@ -29,7 +29,7 @@ FILE_COLUMNS = ("file_name", "landed_at")
 def _staged_part() -> T.StructType:
     """The fields of a document that staging reads: its key and the phases with their entrants."""
     doc = result_document()
-    return T.StructType([doc["subsession_id"], doc["session_results"], T.StructField(CORRUPT, T.StringType())])
+    return T.StructType([doc["subsession_id"], doc["session_results"]])
 
 
 def parse_result_files(files: DataFrame) -> DataFrame:
@@ -41,31 +41,11 @@ def parse_result_files(files: DataFrame) -> DataFrame:
     and entrants) all have the declared JSON types; a wrongly typed header
     field only nulls that field.
     """
-    keep = [c for c in files.columns if c != "body"]
-    arrays = files.select(*keep, F.from_json("body", T.ArrayType(T.StringType())).alias("_elements"))
-    elements = arrays.select(
-        *keep, F.col("_elements").isNull().alias("_bad_file"),
-        F.posexplode_outer("_elements").alias("element_index", "_text"),
-    ).where(F.col("_bad_file") | F.col("element_index").isNotNull())
-    full = T.StructType(list(result_document().fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = elements.withColumn("doc", F.from_json("_text", full, _PARSE_OPTIONS))
-    # Only elements that failed the full parse are parsed again, on their staged fields alone.
-    staged_ok = F.when(
-        F.col(f"doc.{CORRUPT}").isNull(), F.lit(True)
-    ).otherwise(F.from_json("_text", _staged_part(), _PARSE_OPTIONS).getField(CORRUPT).isNull())
-    accepted = (~F.col("_bad_file") & F.col("doc").isNotNull()
-                & F.col("doc.subsession_id").isNotNull() & staged_ok)
-    return parsed.select(
-        *keep,
-        F.when(~F.col("_bad_file"), F.col("element_index").cast("int")).alias("element_index"),
-        F.coalesce(accepted, F.lit(False)).alias("accepted"),
-        F.col("doc").dropFields(CORRUPT).alias("doc"),
-    )
+    return parse_json_arrays(files, result_document(), "subsession_id", strict=_staged_part())
 
 
 def accepted_docs(parsed: DataFrame) -> DataFrame:
-    keep = [c for c in parsed.columns if c not in ("doc", "accepted")]
-    return parsed.where("accepted").select(*keep, "doc.*")
+    return accepted_documents(parsed)
 
 
 def document_summary(docs: DataFrame) -> DataFrame:
@@ -84,7 +64,7 @@ def document_summary(docs: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """One row per rejected file (null index) and per rejected element of a readable file."""
-    return parsed.where(~F.col("accepted")).select(*FILE_COLUMNS, "element_index")
+    return rejected(parsed, FILE_COLUMNS)
 
 
 def flat_results(files: DataFrame) -> DataFrame:

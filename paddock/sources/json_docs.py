@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.schemas import result_document
 
 CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -28,33 +27,40 @@ def _with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
-def parse_json_arrays(files: DataFrame, body_col: str = "body", schema: T.StructType | None = None,
-                      key_field: str = "subsession_id") -> DataFrame:
+def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, body_col: str = "body",
+                      strict: T.StructType | None = None) -> DataFrame:
     """One row per array element of every file, with its parse outcome.
 
     Keeps every input column except the body, and adds ``element_index``
-    (null for a file that is not an array), ``doc`` (the parsed element) and
-    ``accepted``.  Files holding ``[]`` give no rows.
+    (null for a body that is not a JSON array), ``accepted`` and ``doc`` (the
+    element parsed with ``schema``).  An element is accepted when it is an
+    object with a non-null ``key_field`` whose fields parse with their
+    declared types.  With ``strict`` given, only the fields of ``strict`` must
+    parse: an element failing elsewhere is parsed again on ``strict`` alone
+    and, if that succeeds, accepted with the failing fields null.  Files
+    holding ``[]`` give no rows.
     """
-    schema = schema or result_document()
     keep = [c for c in files.columns if c != body_col]
-    parsed = files.select(*keep, F.from_json(F.col(body_col), T.ArrayType(T.StringType())).alias("_elements"))
-    # A null array marks a body that is not a JSON array; keep it as one row without an element.
-    exploded = parsed.select(
-        *keep,
-        F.col("_elements").isNull().alias("_bad_file"),
-        F.posexplode_outer(F.col("_elements")).alias("element_index", "_text"),
+    arrays = files.select(*keep, F.from_json(F.col(body_col), T.ArrayType(T.StringType())).alias("_elements"))
+    # A null array marks a body that is not a JSON array; it stays as one row without an element.
+    elements = arrays.select(
+        *keep, F.col("_elements").isNull().alias("_bad_file"),
+        F.posexplode_outer("_elements").alias("element_index", "_text"),
     ).where(F.col("_bad_file") | F.col("element_index").isNotNull())
-    docs = exploded.withColumn(
-        "doc", F.when(~F.col("_bad_file"), F.from_json(F.col("_text"), _with_corrupt_field(schema), _PARSE_OPTIONS))
+    parsed = elements.withColumn("doc", F.from_json("_text", _with_corrupt_field(schema), _PARSE_OPTIONS))
+    fields_ok = F.col(f"doc.{CORRUPT}").isNull()
+    if strict is not None:
+        # Only elements that failed the full parse are parsed again.
+        fields_ok = F.when(fields_ok, F.lit(True)).otherwise(
+            F.from_json("_text", _with_corrupt_field(strict), _PARSE_OPTIONS).getField(CORRUPT).isNull())
+    accepted = (~F.col("_bad_file") & F.col("doc").isNotNull() & F.col(f"doc.{key_field}").isNotNull()
+                & fields_ok)
+    return parsed.select(
+        *keep,
+        F.when(~F.col("_bad_file"), F.col("element_index").cast("int")).alias("element_index"),
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
+        F.col("doc").dropFields(CORRUPT).alias("doc"),
     )
-    key = F.col(f"doc.{key_field}")
-    accepted = (~F.col("_bad_file") & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-                & key.isNotNull())
-    return (docs.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
-            .withColumn("element_index", F.when(~F.col("_bad_file"), F.col("element_index").cast("int")))
-            .withColumn("doc", F.col("doc").dropFields(CORRUPT))
-            .drop("_text", "_bad_file"))
 
 
 def accepted_documents(parsed: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def accepted_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where("accepted").select(*keep, "doc.*")
 
 
-def json_rejects(parsed: DataFrame, keep=("file_name", "landed_at")) -> DataFrame:
+def rejected(parsed: DataFrame, keep=("file_name", "landed_at")) -> DataFrame:
     """Quarantine list: one row per rejected file (null index) and per rejected element."""
     return parsed.where(~F.col("accepted")).select(*keep, "element_index")
 
