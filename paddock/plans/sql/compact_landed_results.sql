@@ -81,7 +81,7 @@ entrant_ok AS (
     FROM entrants
     GROUP BY ALL
 ),
-judged AS (
+screened AS (
     SELECT el.file_name, el.landed_at, el.element_index, el.e,
            json_type(el.e) = 'OBJECT'
            AND json_type(el.e->'subsession_id') IN ('BIGINT', 'UBIGINT')
@@ -92,7 +92,7 @@ judged AS (
     LEFT JOIN entrant_ok eo USING (file_name, landed_at, element_index)
 ),
 docs AS (
-    SELECT file_name, landed_at, json_transform(e, '{"subsession_id": "BIGINT", "session_results": [{"simsession_number": "BIGINT", "simsession_type": "BIGINT", "simsession_type_name": "VARCHAR", "simsession_name": "VARCHAR", "results": [{"cust_id": "BIGINT", "display_name": "VARCHAR", "club_id": "BIGINT", "club_name": "VARCHAR", "club_shortname": "VARCHAR", "country_code": "VARCHAR", "friend": "BOOLEAN", "ai": "BOOLEAN", "car_id": "BIGINT", "car_name": "VARCHAR", "car_class_id": "BIGINT", "car_class_name": "VARCHAR", "car_class_short_name": "VARCHAR", "position": "BIGINT", "finish_position": "BIGINT", "finish_position_in_class": "BIGINT", "starting_position": "BIGINT", "starting_position_in_class": "BIGINT", "laps_complete": "BIGINT", "laps_lead": "BIGINT", "opt_laps_complete": "BIGINT", "incidents": "BIGINT", "interval": "BIGINT", "class_interval": "BIGINT", "reason_out": "VARCHAR", "reason_out_id": "BIGINT", "weight_penalty_kg": "BIGINT", "average_lap": "BIGINT", "best_lap_num": "BIGINT", "best_lap_time": "BIGINT", "best_nlaps_num": "BIGINT", "best_nlaps_time": "BIGINT", "qual_lap_time": "BIGINT", "best_qual_lap_num": "BIGINT", "best_qual_lap_time": "BIGINT", "best_qual_lap_at": "VARCHAR", "champ_points": "BIGINT", "aggregate_champ_points": "BIGINT", "club_points": "BIGINT", "league_points": "BIGINT", "league_agg_points": "BIGINT", "drop_race": "BOOLEAN", "multiplier": "BIGINT", "oldi_rating": "BIGINT", "newi_rating": "BIGINT", "old_ttrating": "BIGINT", "new_ttrating": "BIGINT", "old_license_level": "BIGINT", "new_license_level": "BIGINT", "old_sub_level": "BIGINT", "new_sub_level": "BIGINT", "old_cpi": "DOUBLE", "new_cpi": "DOUBLE", "license_change_oval": "BIGINT", "license_change_road": "BIGINT", "watched": "BOOLEAN", "max_pct_fuel_fill": "BIGINT", "division": "BIGINT", "division_name": "VARCHAR"}]}]}') AS d FROM judged WHERE accepted
+    SELECT file_name, landed_at, json_transform(e, '{"subsession_id": "BIGINT", "session_results": [{"simsession_number": "BIGINT", "simsession_type": "BIGINT", "simsession_type_name": "VARCHAR", "simsession_name": "VARCHAR", "results": [{"cust_id": "BIGINT", "display_name": "VARCHAR", "club_id": "BIGINT", "club_name": "VARCHAR", "club_shortname": "VARCHAR", "country_code": "VARCHAR", "friend": "BOOLEAN", "ai": "BOOLEAN", "car_id": "BIGINT", "car_name": "VARCHAR", "car_class_id": "BIGINT", "car_class_name": "VARCHAR", "car_class_short_name": "VARCHAR", "position": "BIGINT", "finish_position": "BIGINT", "finish_position_in_class": "BIGINT", "starting_position": "BIGINT", "starting_position_in_class": "BIGINT", "laps_complete": "BIGINT", "laps_lead": "BIGINT", "opt_laps_complete": "BIGINT", "incidents": "BIGINT", "interval": "BIGINT", "class_interval": "BIGINT", "reason_out": "VARCHAR", "reason_out_id": "BIGINT", "weight_penalty_kg": "BIGINT", "average_lap": "BIGINT", "best_lap_num": "BIGINT", "best_lap_time": "BIGINT", "best_nlaps_num": "BIGINT", "best_nlaps_time": "BIGINT", "qual_lap_time": "BIGINT", "best_qual_lap_num": "BIGINT", "best_qual_lap_time": "BIGINT", "best_qual_lap_at": "VARCHAR", "champ_points": "BIGINT", "aggregate_champ_points": "BIGINT", "club_points": "BIGINT", "league_points": "BIGINT", "league_agg_points": "BIGINT", "drop_race": "BOOLEAN", "multiplier": "BIGINT", "oldi_rating": "BIGINT", "newi_rating": "BIGINT", "old_ttrating": "BIGINT", "new_ttrating": "BIGINT", "old_license_level": "BIGINT", "new_license_level": "BIGINT", "old_sub_level": "BIGINT", "new_sub_level": "BIGINT", "old_cpi": "DOUBLE", "new_cpi": "DOUBLE", "license_change_oval": "BIGINT", "license_change_road": "BIGINT", "watched": "BOOLEAN", "max_pct_fuel_fill": "BIGINT", "division": "BIGINT", "division_name": "VARCHAR"}]}]}') AS d FROM screened WHERE accepted
 ),
 doc_phases AS (
     SELECT file_name, landed_at, d.subsession_id AS subsession_id, unnest(d.session_results) AS p FROM docs

@@ -82,7 +82,7 @@ entrant_ok AS (
     FROM entrants
     GROUP BY ALL
 ),
-judged AS (
+screened AS (
     SELECT el.file_name, el.landed_at, el.element_index, el.e,
            json_type(el.e) = 'OBJECT'
            AND json_type(el.e->'subsession_id') IN ('BIGINT', 'UBIGINT')
@@ -93,7 +93,7 @@ judged AS (
     LEFT JOIN entrant_ok eo USING (file_name, landed_at, element_index)
 ),
 asked AS (SELECT DISTINCT subsession_id FROM search_hits),
-results_ok AS (SELECT DISTINCT CAST(e->>'subsession_id' AS BIGINT) AS subsession_id FROM judged WHERE accepted),
+results_ok AS (SELECT DISTINCT CAST(e->>'subsession_id' AS BIGINT) AS subsession_id FROM screened WHERE accepted),
 laps_ok AS (SELECT DISTINCT subsession_id FROM lap_chart_chunks),
 logs_ok AS (SELECT DISTINCT subsession_id FROM event_log_chunks),
 flags AS (
