@@ -58,23 +58,55 @@ def rated_races(df: DataFrame) -> DataFrame:
                     & (F.col("simsession_number") == 0))
 
 
-def latest_rating(history: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each driver's newest rating per license category over the whole history.
+RATING_ORDER = ("end_time", "subsession_id", "simsession_number", "loaddate", "newi_rating", "display_name")
+RATING_COLUMNS_KEPT = ("cust_id", "license_category", "license_category_id", "display_name", "newi_rating",
+                       "end_time", "subsession_id", "simsession_number", "loaddate")
 
-    Every phase and load counts, so the rating may be -1.  Ties on the end time
-    go to the greater subsession, session number, load, rating and name.
-    """
+
+def rating_rows(history: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Driver rows of a history with their session's category and end time."""
     rows = with_session(real_drivers(history), sessions,
                         fields=("license_category", "license_category_id", "end_time"))
-    order = [F.col(c).desc_nulls_last() for c in
-             ("end_time", "subsession_id", "simsession_number", "loaddate", "newi_rating", "display_name")]
-    newest = top_per_group(rows, ["cust_id", "license_category"], order)
+    return rows.select(*RATING_COLUMNS_KEPT)
+
+
+def newest_ratings(rows: DataFrame) -> DataFrame:
+    """The newest rating row per driver and license category, keeping every tie-break column.
+
+    Newest is the latest end time, then the greater subsession, session
+    number, load, rating and name, nulls last.  Because the newest row of a
+    union is the newest of the parts' newest rows, this table can be advanced
+    with a load's rows alone (:func:`advance_newest_ratings`).
+    """
+    order = [F.col(c).desc_nulls_last() for c in RATING_ORDER]
+    return top_per_group(rows, ["cust_id", "license_category"], order)
+
+
+def advance_newest_ratings(previous: DataFrame, appended: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Newest ratings after a load, from the previous newest ratings and the rows the load appended.
+
+    Exact as long as the sessions of earlier rows keep their category and end time.
+    """
+    return newest_ratings(previous.select(*RATING_COLUMNS_KEPT).unionByName(rating_rows(appended, sessions)))
+
+
+def rating_output(newest: DataFrame) -> DataFrame:
+    """The published columns of the newest ratings."""
     return newest.select(
         "cust_id", "license_category", "license_category_id", "display_name",
         F.col("newi_rating").cast("bigint").alias("newi_rating"), "end_time", "subsession_id",
     )
 
 
+def latest_rating(history: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each driver's newest rating per license category over the whole history.
+
+    Every phase and load counts, so the rating may be -1.  Ties on the end time
+    go to the greater subsession, session number, load, rating and name.
+    """
+    return rating_output(newest_ratings(rating_rows(history, sessions)))
+
+
 def pivot_ratings(latest: DataFrame, default: int | None = None) -> DataFrame:
     """One row per (driver, name) with the latest rating of each of the six categories.
 
@@ -110,14 +142,16 @@ def with_total_count(df: DataFrame, name: str = "total_count") -> DataFrame:
     return df.withColumn(name, df.select(F.count(F.lit(1))).scalar())
 
 
-def dim_drivers(current: DataFrame, history: DataFrame, sessions: DataFrame) -> DataFrame:
+def dim_drivers(current: DataFrame, history: DataFrame | None, sessions: DataFrame | None,
+                latest: DataFrame | None = None) -> DataFrame:
     """Driver dimension: profiles from current results with the latest ratings.
 
-    Ratings join on ``cust_id`` alone, so a renamed driver or a club change
+    Ratings come from ``latest`` when given, else from the whole history.
+    They join on ``cust_id`` alone, so a renamed driver or a club change
     gives extra rows; the checks report them rather than hide them.
     """
     profiles = driver_profiles(current)
-    pivoted = pivot_ratings(latest_rating(history, sessions))
+    pivoted = pivot_ratings(latest if latest is not None else latest_rating(history, sessions))
     return (with_ratings(profiles, pivoted)
             .select("cust_id", "display_name", "club_name", "country_code",
                     *[F.col(c).cast("bigint").alias(c) for c in RATING_COLUMNS])

@@ -118,3 +118,31 @@ def test_hourly_refresh_from_previous_snapshot(spark):
     advanced = {r.output: r.rows for r in
                 refresh.hourly_results_refresh(spark, source, previous_snapshot=previous).collect()}
     assert advanced == full
+
+
+def test_advanced_ratings_equal_full_recompute(spark):
+    from paddock.operators import ratings
+    from tests.conftest import spark_rows
+    source = data_dir("sf0.01")
+    history = table(spark, source, "result_history")
+    appended = ingest.session_results_history(spark, source)
+    sessions = ratings.sessions_view(table(spark, source, "search_hits"))
+    full = ratings.latest_rating(history.unionByName(appended), sessions)
+    previous = ratings.newest_ratings(ratings.rating_rows(history, sessions))
+    advanced = ratings.rating_output(ratings.advance_newest_ratings(previous, appended, sessions))
+    assert spark_rows(advanced) == spark_rows(full)
+
+
+def test_hourly_refresh_from_previous_ratings(spark):
+    import os
+    import tempfile
+    from paddock.operators import ratings
+    source = data_dir("sf0.01")
+    history = table(spark, source, "result_history")
+    sessions = ratings.sessions_view(table(spark, source, "search_hits"))
+    previous = os.path.join(tempfile.mkdtemp(prefix="ratings-"), "newest")
+    ratings.newest_ratings(ratings.rating_rows(history, sessions)).write.parquet(previous)
+    full = {r.output: r.rows for r in refresh.hourly_results_refresh(spark, source).collect()}
+    advanced = {r.output: r.rows for r in
+                refresh.hourly_results_refresh(spark, source, previous_ratings=previous).collect()}
+    assert advanced == full
