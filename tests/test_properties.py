@@ -146,3 +146,23 @@ def test_offline_fetch_cascade(spark):
         sessions, {"result": ids([1, 3, 4, 4]), "lap_chart": ids([1, 2, 4]), "event_log": ids([1, 2, 3])})
     assert sorted(tuple(r) for r in table_kept.collect()) == kept
     assert sorted(tuple(r) for r in table_failed.collect()) == failed
+
+
+def test_offline_session_search(spark):
+    from paddock.sources.fetch import search_sessions
+
+    # Made-up search API: sessions finishing at whole minutes; the 05:00 hour is unavailable.
+    finished = {1: "2024-12-01T04:10Z", 2: "2024-12-01T04:59Z", 3: "2024-12-01T05:20Z"}
+
+    def search(begin: str, end: str) -> list[dict]:
+        if begin.startswith("2024-12-01T05"):
+            raise RuntimeError("search unavailable")
+        return [{"subsession_id": sid} for sid, t in finished.items() if begin <= t < end]
+
+    windows = with_api_bounds(spark.createDataFrame(
+        [(1, datetime(2024, 12, 1, 4, tzinfo=timezone.utc), datetime(2024, 12, 1, 5, tzinfo=timezone.utc)),
+         (1, datetime(2024, 12, 1, 5, tzinfo=timezone.utc), datetime(2024, 12, 1, 6, tzinfo=timezone.utc))],
+        "run_id bigint, window_start timestamp, window_end timestamp"))
+    rows = search_sessions(windows, search, partitions=2).collect()
+    assert sorted(r.subsession_id for r in rows if r.error is None) == [1, 2]
+    assert [r.window_start.hour for r in rows if r.error is not None] == [5]
