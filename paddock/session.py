@@ -62,15 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
     folder is taken when the setting is absent.  On a cluster the setting is
     required: a machine-local folder would not be visible to other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="paddock-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
+        # The context keeps the folder, so later calls find it there.
         spark.sparkContext.setCheckpointDir(configured)
     return configured
 
