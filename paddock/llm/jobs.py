@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_pairs, licenses, packing, quality, urls
+from paddock.llm import byte_pairs, language_model, licenses, packing, quality, urls
 from paddock.llm.near_copies import near_copy_groups
 from paddock.llm.neighbours import nearest_neighbours
 from paddock.llm.repeats import remove_repeats
@@ -41,14 +41,19 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
                          (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted"))
 
 
-def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's tokens in sequences of at most 4096."""
+def packed(documents: DataFrame) -> DataFrame:
+    """The documents' tokens in sequences of at most 4096, with a checksum of each piece's ids."""
     with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
-        packed = packing.pack(_table(spark, source_dir, "documents"), file.read())
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        pieces = packing.pack(documents, file.read())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens in sequences."""
+    return packed(_table(spark, source_dir, "documents"))
+
+
 def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur again."""
     cut = remove_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
@@ -74,3 +79,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector."""
     vectors = _table(spark, source_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of every document under a model learnt from nine in ten of them."""
+    return language_model.score_texts(_table(spark, source_dir, "documents"), quality.held_out("doc_id", 10))
