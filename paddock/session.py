@@ -8,7 +8,6 @@ shuffle partitions are split.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,9 +73,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under the shared folder."""
-    base = shared_dir(spark)
-    path = os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a new folder for one run of a job, under the shared folder; writing to it creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
