@@ -34,7 +34,7 @@ from paddock.llm.texts import lists, sliced, with_fields
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words kept with their ids by each task, and the longest that is worth keeping.
-REMEMBERED, LONGEST = 600_000, 48
+REMEMBERED, LONGEST = 250_000, 48
 
 # Characters searched for longest tokens at once.
 WINDOW = 1024
@@ -193,7 +193,7 @@ def _encode(ranks: Broadcast, split: str, column: str,
             ids: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tables(ranks, split)
-        for batch in sliced(batches, column):
+        for batch in sliced(batches, column, 1 << 21):
             packed = [encoded(text, words) for text in batch.column(column).to_pylist()]
             ends = np.r_[0, np.cumsum([len(x) // 4 for x in packed])]
             tokens = lists(np.frombuffer(b"".join(packed), np.int32), ends)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from paddock.llm.texts import sliced
 
 # Words kept with their ids by each task.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 # Parts words that are tokenized together.  A lone null character is a token
 # of its own, and words that hold one are tokenized alone.
