@@ -94,7 +94,8 @@ def cast_snapshot(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """Convert staged or history rows to the non-null snapshot types.
 
     Booleans become 0/1 small integers, the listed integer measures become
-    doubles, license changes wrap into 0..255, other integers become 32-bit,
+    doubles, license changes wrap into 0..255, ids stay 64-bit and other
+    integers become 32-bit,
     timestamps are cut to whole seconds and every null takes the type's
     default (0, '' or the epoch).  Only ``columns`` are converted when given;
     the others pass through unchanged.
@@ -112,6 +113,8 @@ def cast_snapshot(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
             c = F.coalesce(F.pmod(c, F.lit(256)).cast("smallint"), F.lit(0).cast("smallint"))
         elif name in SNAPSHOT_DOUBLES:
             c = F.coalesce(c.cast("double"), F.lit(0.0))
+        elif name.endswith("_id"):
+            c = F.coalesce(c, F.lit(0).cast("bigint"))
         elif isinstance(f.dataType, T.LongType):
             c = F.coalesce(c.cast("int"), F.lit(0))
         elif isinstance(f.dataType, T.DoubleType):

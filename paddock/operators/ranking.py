@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import shared_dir
+
 
 def _q(name: str) -> str:
     return f"`{name}`"
@@ -55,6 +57,10 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     # monotonically_increasing_id is (partition index << 33) + position within the partition.
     placed = (ordered.withColumn("_slice", F.spark_partition_id())
               .withColumn("_at", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    # Offsets and rows must come from one placement: range partitioning samples
+    # its bounds, and two evaluations need not agree on them.
+    shared_dir(df.sparkSession)
+    placed = placed.checkpoint()
     slices = placed.groupBy("_slice", *[_q(g) for g in groups]).agg(
         F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*[_q(g) for g in groups]).orderBy("_slice").rowsBetween(

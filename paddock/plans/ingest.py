@@ -18,7 +18,7 @@ from paddock.functions.scalars import load_timestamp, parse_utc_iso, parse_windo
 from paddock.operators.nested import flatten_session_results as _flatten
 from paddock.operators.nested import result_headers, stage_results
 from paddock.operators.versioning import LOADDATE, unseen_rows
-from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document
+from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document, staged_result
 from paddock.session import run_dir, shared_dir, use_utc
 from paddock.sources.files import append_history, compact_to_parquet, spread, table
 from paddock.sources.json_docs import accepted_documents, parse_json_arrays, rejected
@@ -27,9 +27,21 @@ FILE_COLUMNS = ("file_name", "landed_at")
 
 
 def _staged_part() -> T.StructType:
-    """The fields of a document that staging reads: its key and the phases with their entrants."""
+    """The fields of a document that staging reads: its key and the staged fields of phases and entrants."""
     doc = result_document()
-    return T.StructType([doc["subsession_id"], doc["session_results"]])
+
+    def staged(fields: T.StructType) -> T.StructType:
+        return T.StructType([
+            T.StructField("results", T.ArrayType(staged(f.dataType.elementType))) if f.name == "results" else f
+            for f in fields if f.name == "results" or f.name in STAGED_RESULT_COLUMNS])
+
+    phases = T.ArrayType(staged(doc["session_results"].dataType.elementType))
+    return T.StructType([doc["subsession_id"], T.StructField("session_results", phases)])
+
+
+def _text_fields() -> list[str]:
+    """Staged columns that documents hold as text."""
+    return [f.name for f in staged_result() if isinstance(f.dataType, T.StringType)]
 
 
 def parse_result_files(files: DataFrame) -> DataFrame:
@@ -41,7 +53,8 @@ def parse_result_files(files: DataFrame) -> DataFrame:
     and entrants) all have the declared JSON types; a wrongly typed header
     field only nulls that field.
     """
-    return parse_json_arrays(files, result_document(), "subsession_id", strict=_staged_part())
+    return parse_json_arrays(files, result_document(), "subsession_id", strict=_staged_part(),
+                             text_fields=_text_fields())
 
 
 def accepted_docs(parsed: DataFrame) -> DataFrame:

@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything matches a path or pattern, on any storage that Spark can reach."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    matches = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
+    return matches is not None and len(matches) > 0
 
 
 def tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -61,6 +60,10 @@ def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(f"`{k}`") for k in keys])
 
 
+# Landed timestamps keep their microseconds.
+LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_landing(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Land rows as JSON Lines partitioned by ``keys``; a rerun replaces only the partitions it writes."""
     spark = df.sparkSession
@@ -69,14 +72,14 @@ def write_json_landing(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     try:
         (df.hint("rebalance", *keys)
          .write.mode("overwrite").partitionBy(*keys)
-         .option("ignoreNullFields", "false").json(path))
+         .option("ignoreNullFields", "false").option("timestampFormat", LANDING_TIMESTAMP_FORMAT).json(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def read_json_landing(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a landing written by :func:`write_json_landing` with the declared schema."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", LANDING_TIMESTAMP_FORMAT).json(path)
 
 
 def compact_to_parquet(df: DataFrame, path: str, files: int | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ def append_history(df: DataFrame, path: str) -> None:
 
 def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
     """A history table, or an empty one with the declared schema when nothing was written yet."""
-    if _is_local(path) and not os.path.exists(_local(path)):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -105,7 +108,21 @@ def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> Data
     return df.sparkSession.read.parquet(path)
 
 
-CURRENT_POINTER = "_CURRENT"
+# Spark skips names that begin with a dot or underscore, and the pointer is read with Spark.
+CURRENT_POINTER = "CURRENT.json"
+
+
+def _replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file aside and move it into place in one step, on any storage that Spark can reach."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    target, aside = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = target.getFileSystem(conf).create(aside)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    how = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    files = hadoop.FileContext.getFileContext(target.toUri(), conf) if "://" in path else hadoop.FileContext.getFileContext(conf)
+    files.rename(aside, target, how)
 
 
 def publish_table(df: DataFrame, root: str, sort_by: Sequence[str] = (), keep_previous: bool = False,
@@ -122,27 +139,18 @@ def publish_table(df: DataFrame, root: str, sort_by: Sequence[str] = (), keep_pr
     out = cluster_by(df, sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(version)
     pointer = {"current": version}
-    if _is_local(root):
-        local_root = _local(root)
-        os.makedirs(local_root, exist_ok=True)
-        pointer_path = os.path.join(local_root, CURRENT_POINTER)
-        if keep_previous and os.path.exists(pointer_path):
-            with open(pointer_path) as fh:
-                pointer["previous"] = json.load(fh).get("current")
-        tmp = pointer_path + f".{uuid.uuid4().hex}"
-        with open(tmp, "w") as fh:
-            json.dump(pointer, fh)
-        os.replace(tmp, pointer_path)
+    if keep_previous and (previous := current_version(spark, root)):
+        pointer["previous"] = previous
+    _replace_file(spark, os.path.join(root, CURRENT_POINTER), json.dumps(pointer))
     published = spark.read.parquet(version)
     if view:
         published.createOrReplaceTempView(view)
     return published
 
 
-def current_version(root: str) -> str | None:
+def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the current version of a published table, if one was published."""
-    pointer_path = os.path.join(_local(root), CURRENT_POINTER)
-    if not os.path.exists(pointer_path):
+    pointer = os.path.join(root, CURRENT_POINTER)
+    if not exists(spark, pointer):
         return None
-    with open(pointer_path) as fh:
-        return json.load(fh)["current"]
+    return json.loads(spark.read.option("wholetext", True).text(pointer).first()[0])["current"]

@@ -14,6 +14,8 @@ instead of failing the job or silently dropping the whole file:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ def _with_corrupt_field(schema: T.StructType) -> T.StructType:
 
 
 def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, body_col: str = "body",
-                      strict: T.StructType | None = None) -> DataFrame:
+                      strict: T.StructType | None = None, text_fields: Sequence[str] = ()) -> DataFrame:
     """One row per array element of every file, with its parse outcome.
 
     Keeps every input column except the body, and adds ``element_index``
@@ -37,11 +39,21 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
     object with a non-null ``key_field`` whose fields parse with their
     declared types.  With ``strict`` given, only the fields of ``strict`` must
     parse: an element failing elsewhere is parsed again on ``strict`` alone
-    and, if that succeeds, accepted with the failing fields null.  Files
+    and, if that succeeds, accepted with the failing fields null.  ``text_fields``
+    must hold text or null wherever they occur in an element.  Files
     holding ``[]`` give no rows.
     """
     keep = [c for c in files.columns if c != body_col]
-    arrays = files.select(*keep, F.from_json(F.col(body_col), T.ArrayType(T.StringType())).alias("_elements"))
+    # In brackets of its own, a body that goes on after its array doesn't parse, or gives more than one.
+    whole = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
+    # A text element may hold an object's text.  Only bodies with an element that is no object are looked at again.
+    objects = F.from_json(F.col(body_col), "array<map<string,string>>").isNotNull()
+    kinds = F.transform(F.from_json(F.col(body_col), "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    arrays = (files.select(*keep, body_col, whole.alias("_whole"))
+              .withColumn("_elements", F.when(F.size("_whole") == 1, F.col("_whole")[0]))
+              .withColumn("_elements", F.when(F.col("_elements").isNull() | objects, F.col("_elements")).otherwise(
+                  F.zip_with("_elements", kinds, lambda text, is_object: F.when(is_object, text))))
+              .select(*keep, "_elements"))
     # A null array marks a body that is not a JSON array; it stays as one row without an element.
     elements = arrays.select(
         *keep, F.col("_elements").isNull().alias("_bad_file"),
@@ -53,6 +65,9 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
         # Only elements that failed the full parse are parsed again.
         fields_ok = F.when(fields_ok, F.lit(True)).otherwise(
             F.from_json("_text", _with_corrupt_field(strict), _PARSE_OPTIONS).getField(CORRUPT).isNull())
+    if text_fields:
+        # Spark reads a number into a text field as its digits.
+        fields_ok = fields_ok & ~F.col("_text").rlike(rf'"(?:{"|".join(text_fields)})"\s*:\s*[^"n\s]')
     accepted = (~F.col("_bad_file") & F.col("doc").isNotNull() & F.col(f"doc.{key_field}").isNotNull()
                 & fields_ok)
     return parsed.select(

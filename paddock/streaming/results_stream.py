@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.plans.ingest import version_results
 from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema
-from paddock.sources.files import spread
+from paddock.sources.files import exists, spread
 
 FILE_SCHEMA = "file_name string, landed_at timestamp, body string"
 
@@ -57,7 +57,7 @@ def landed_table_stream(spark: SparkSession, path: str, glob: str = "*.parquet",
 
 def appended_history(spark: SparkSession, path: str, exclude_batch: int | None = None) -> DataFrame:
     """Rows the stream appended so far, optionally without one micro-batch's folder."""
-    if "://" not in path and not (os.path.isdir(path) and any(n.startswith("batch=") for n in os.listdir(path))):
+    if not exists(spark, os.path.join(path, "batch=*")):
         return spark.createDataFrame([], history_schema())
     written = spark.read.parquet(path)
     if exclude_batch is not None and "batch" in written.columns:

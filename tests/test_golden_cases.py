@@ -228,3 +228,32 @@ def test_extraction_windows_by_kind(spark):
         (2, "2024-10-05_11-00-00", "2024-10-05T11:00Z", "2024-10-05T12:00Z"),
         (3, "2023-12-19_14-25-00", "2023-12-19T14:25Z", "2023-12-19T15:25Z"),
     ]
+
+
+def test_what_counts_as_a_result_document(spark):
+    # Made-up bodies: more than one array, text that holds an object, and fields of wrong types.
+    entrant = '[{"subsession_id": 5, "session_results": [{"simsession_number": 0, %s "results": [{"cust_id": 3, %s}]}]}]'
+    bodies = {
+        "two arrays": ('[{"subsession_id": 1}] [{"subsession_id": 2}]', [], [None]),
+        "trailing text": ('[{"subsession_id": 1}] oops', [], [None]),
+        "text element": ('["{\\"subsession_id\\": 1}", {"subsession_id": 2}]', [2], [0]),
+        "unstaged field": (entrant % ('"simsession_subtype": "x",', '"division": "y"'), [5], []),
+        "staged text field": (entrant % ("", '"display_name": 12'), [], [0]),
+        "null text field": (entrant % ("", '"display_name": null'), [5], []),
+    }
+    files = spark.createDataFrame([(name, utc(2024, 1, 1), body) for name, (body, *_) in bodies.items()],
+                                  "file_name string, landed_at timestamp, body string")
+    parsed = parse_result_files(files)
+    for name, (_, accepted, refused) in bodies.items():
+        one = parsed.where(F.col("file_name") == name)
+        found = one.where("accepted").select("doc.*").collect()
+        assert [r.subsession_id for r in found] == accepted, name
+        assert [r.element_index for r in rejects(one).collect()] == refused, name
+        if name == "unstaged field":
+            assert found[0].session_results[0].results[0].cust_id == 3
+
+
+def test_snapshot_keeps_wide_ids(spark):
+    history = history_rows(spark, [{"subsession_id": 1, "simsession_number": 0, "simsession_type": 6,
+                                    "cust_id": 3_000_000_000, "loaddate": utc(2024, 1, 1)}])
+    assert cast_snapshot(history).collect()[0].cust_id == 3_000_000_000

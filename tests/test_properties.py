@@ -41,6 +41,17 @@ def test_numbering_matches_window_and_ignores_partitioning(spark):
         assert _nulls_first(tuple(r) for r in got.collect()) == want
 
 
+def test_numbering_without_exchange_reuse(spark):
+    df = spark.range(200_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("x"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        out = number_within_groups(df, ["g"], [F.col("x")], partitions=13).groupBy("g").agg(
+            F.min("row_num").alias("low"), F.max("row_num").alias("high"), F.countDistinct("row_num").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted((r.g, r.low, r.high, r.n) for r in out) == [(0, 1, 66667, 66667), (1, 1, 66667, 66667), (2, 1, 66666, 66666)]
+
+
 def test_numbering_total_count(spark):
     df = spark.createDataFrame(_rows(2, 500), "g string, q int, rating int, cust bigint")
     got = number_within_groups(df, ["g"], [F.col("rating").desc()], total="total").collect()

@@ -21,12 +21,12 @@ def test_publish_swaps_only_finished_versions(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="publish-"), "dim")
     first = publish_table(spark.createDataFrame([(2, "b"), (1, "a")], "id bigint, v string"), root,
                           sort_by=["id"], view="dim_now")
-    v1 = current_version(root)
+    v1 = current_version(spark, root)
     assert first.count() == 2 and spark.table("dim_now").count() == 2
     bad = spark.range(3).select(F.col("id"), F.lit(2 ** 40).cast("int").alias("v"))
     with pytest.raises(Exception):
         publish_table(bad, root)
-    assert current_version(root) == v1
+    assert current_version(spark, root) == v1
     assert spark.read.parquet(v1).count() == 2
     publish_table(spark.createDataFrame([(3, "c")], "id bigint, v string"), root, keep_previous=True)
     with open(os.path.join(root, CURRENT_POINTER)) as fh:

@@ -7,6 +7,7 @@ import os
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans.extraction import land
@@ -41,8 +42,9 @@ def _empty_history(spark):
     return spark.createDataFrame([], history_schema())
 
 
-def test_stream_across_restarts_equals_batch(spark):
-    root = tempfile.mkdtemp(prefix="stream-")
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_stream_across_restarts_equals_batch(spark, scheme):
+    root = scheme + tempfile.mkdtemp(prefix="stream-")
     landing, history, checkpoint = (os.path.join(root, n) for n in ("landing", "history", "checkpoint"))
     for i, batch in enumerate(BATCHES):
         _write_batch(spark, landing, batch, i)
