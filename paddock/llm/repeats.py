@@ -46,7 +46,8 @@ def _gram_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all strings of SHORT and of LENGTH bytes, by doubling."""
     level, size, kept = BYTE_KEYS[data], 1, {}
     while True:
-        kept[size] = level
+        if size in (16, SHORT, 128, 256):
+            kept[size] = level
         if 2 * size > LENGTH or len(level) <= size:
             break
         level = level[:-size] * _STEPS[size.bit_length()] + level[size:]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 # Bytes handled at once: the arithmetic needs some 40 bytes of memory a byte.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 
 _SEED = np.random.default_rng(20240607)
 BYTE_KEYS = _SEED.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,6 +79,7 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 * CHUNK
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(sizes)] if len(sizes) else [0]
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # worker processes live on after a task
 
 
 def _chunks(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
