@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from paddock.operators.ranking import number_within_groups
 from paddock.plans import catalogs, extraction, ingest, results
 from paddock.sources.files import spread, table
 from tests.conftest import data_dir
@@ -33,10 +35,13 @@ def test_top_one_trims_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_ranks_use_a_range_partitioned_sort(spark):
-    plan = plan_of(results.build_rating_distribution(spark, data_dir("sf0.001")))
-    assert "rangepartitioning" in plan
-    assert "BroadcastHashJoin" in plan
+def test_ranks_spread_one_group_over_many_tasks(spark):
+    # The range sort ends in a checkpoint, so its effect is tested and not its node in the plan.
+    rows = spark.range(20_000).select(F.lit("hot").alias("g"), F.xxhash64("id").alias("x"))
+    ranked = number_within_groups(rows, ["g"], [F.col("x")], partitions=8, few_groups=True)
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 5_000
+    assert "BroadcastHashJoin" in plan_of(results.build_rating_distribution(spark, data_dir("sf0.001")))
 
 
 def test_change_detection_never_shuffles_history_for_small_batches(spark):
