@@ -53,10 +53,11 @@ def _quoted(name: str) -> str:
 
 
 def unseen_rows(stage: DataFrame, history: DataFrame, columns: Sequence[str] | None = None,
-                distinct: bool = False) -> DataFrame:
+                distinct: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Stage rows equal (null-safely, over ``columns``) to no history row.
 
-    Repeated stage rows all stay unless ``distinct`` is set.  History is first
+    Repeated stage rows all stay unless ``distinct`` is set.  Stage columns in
+    ``keep`` are returned too, but not compared.  History is first
     cut down to the rows whose digest occurs in the stage.  The stage's
     distinct digests are counted first: when at most ``MAX_BROADCAST_DIGESTS``
     they are broadcast, so the history is only scanned and never shuffled;
@@ -64,7 +65,7 @@ def unseen_rows(stage: DataFrame, history: DataFrame, columns: Sequence[str] | N
     over are then compared exactly, every column null-safe.
     """
     cols = list(columns) if columns is not None else payload_columns(stage)
-    s = stage.select(*[_quoted(c) for c in cols]).withColumn("_digest", row_digest(cols))
+    s = stage.select(*[_quoted(c) for c in [*cols, *keep]]).withColumn("_digest", row_digest(cols))
     h = history.select(*[_quoted(c) for c in cols]).withColumn("_digest", row_digest(cols))
     stage_digests = bounded_broadcast(s.select("_digest").distinct(), MAX_BROADCAST_DIGESTS)
     candidates = h.join(stage_digests, "_digest", "left_semi").dropDuplicates()
@@ -72,7 +73,7 @@ def unseen_rows(stage: DataFrame, history: DataFrame, columns: Sequence[str] | N
     cond = F.col("stage._digest") == F.col("seen._digest")
     for c in cols:
         cond = cond & F.col(f"stage.{_quoted(c)}").eqNullSafe(F.col(f"seen.{_quoted(c)}"))
-    out = sa.join(ca, cond, "left_anti").select(*[F.col(f"stage.{_quoted(c)}").alias(c) for c in cols])
+    out = sa.join(ca, cond, "left_anti").select(*[F.col(f"stage.{_quoted(c)}").alias(c) for c in [*cols, *keep]])
     return out.dropDuplicates() if distinct else out
 
 

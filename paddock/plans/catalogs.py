@@ -23,7 +23,7 @@ from paddock.operators.ranking import top_per_group
 from paddock.operators.versioning import LOADDATE, replay_loads, unseen_rows as _unseen
 from paddock.schemas import car, season, schedule, season_document, track
 from paddock.session import run_dir, shared_dir, use_utc
-from paddock.sources.files import read_json_landing, spread, table, write_json_landing
+from paddock.sources.files import append_history, read_history, read_json_landing, spread, table, write_json_landing
 
 FETCHED = "fetched_at"
 
@@ -40,6 +40,25 @@ def catalog_history(loads: DataFrame, schema: T.StructType) -> DataFrame:
     return replay_loads(rows, FETCHED, [f.name for f in schema.fields])
 
 
+def extend_history(rows: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """Append downloads to the stored history at ``path`` and return the whole history.
+
+    ``rows`` hold the declared columns and their fetch time.  Downloads of days
+    before the newest stored load count as applied.  Those of its own day are
+    compared again, so a repeated or interrupted run adds nothing twice.
+    """
+    spark, cols = rows.sparkSession, [f.name for f in schema.fields]
+    stored = read_history(spark, path, T.StructType([*schema.fields, T.StructField(LOADDATE, T.TimestampType())]))
+    newest = stored.agg(F.to_date(F.max(LOADDATE))).first()[0]
+    if newest is None:
+        fresh = replay_loads(rows, FETCHED, cols)
+    else:
+        later = replay_loads(rows.where(F.to_date(FETCHED) >= F.lit(newest)), FETCHED, cols)
+        fresh = _unseen(later, stored, cols, keep=[LOADDATE])
+    append_history(fresh, path)
+    return read_history(spark, path, stored.schema)
+
+
 def newest_download_unseen(loads: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows of the newest download day that appear in no earlier download."""
     rows = _conformed(loads, schema).withColumn("_day", F.to_date(FETCHED))
@@ -52,9 +71,17 @@ def newest_download_unseen(loads: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def season_docs(docs: DataFrame) -> DataFrame:
-    """Season documents parsed with the declared season and schedule fields, keeping ``fetched_at``."""
+    """Season documents parsed with the declared season and schedule fields, keeping ``fetched_at``.
+
+    Documents without a readable season id are left to :func:`season_rejects`.
+    """
     parsed = docs.select(FETCHED, F.from_json("doc", season_document()).alias("d"))
-    return parsed.select(FETCHED, "d.*")
+    return parsed.where("d.season_id is not null").select(FETCHED, "d.*")
+
+
+def season_rejects(docs: DataFrame) -> DataFrame:
+    """Season documents that can't be read, such as truncated ones, as they were downloaded."""
+    return docs.where(F.from_json("doc", "season_id bigint").getField("season_id").isNull())
 
 
 def keyed_schedules(docs: DataFrame) -> DataFrame:
@@ -196,7 +223,10 @@ def forecast_points(spark: SparkSession, source_dir: str, target: str | None = N
 
 
 def daily_catalog_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Daily refresh: write the four catalog histories and land the four weather datasets.
+    """Daily refresh: append to the four catalog histories and land the four weather datasets.
+
+    Histories already stored under ``target`` are extended by the downloads
+    made since; unreadable season documents are set aside in ``season_rejects``.
 
     Season documents are parsed once; the parsed documents are checkpointed
     to the shared folder and every season output derives from them.
@@ -205,18 +235,17 @@ def daily_catalog_refresh(spark: SparkSession, source_dir: str, target: str | No
     use_utc(spark)
     shared_dir(spark)
     root = target or run_dir(spark, "daily_catalog_refresh")
-    parsed = season_docs(spread(table(spark, source_dir, "season_docs"))).checkpoint()
-    _, schedules = split_seasons(parsed, keep=(FETCHED,))
-    histories = (("cars_history", catalog_history(table(spark, source_dir, "car_loads"), car())),
-                 ("tracks_history", catalog_history(table(spark, source_dir, "track_loads"), track())),
-                 ("seasons_history", season_history_of(parsed)),
+    docs = spread(table(spark, source_dir, "season_docs"))
+    season_rejects(docs).write.mode("overwrite").parquet(os.path.join(root, "season_rejects"))
+    parsed = season_docs(docs).checkpoint()
+    headers, schedules = split_seasons(parsed, keep=(FETCHED,))
+    histories = (("cars_history", table(spark, source_dir, "car_loads"), car()),
+                 ("tracks_history", table(spark, source_dir, "track_loads"), track()),
+                 ("seasons_history", headers, season()),
                  # Schedules load after the season headers of the same download.
-                 ("schedules_history", schedule_history_of(schedules)))
-    outputs = {}
-    for name, df in histories:
-        path = os.path.join(root, name)
-        df.write.mode("overwrite").parquet(path)
-        outputs[name] = spark.read.parquet(path)
+                 ("schedules_history", schedules, schedule()))
+    outputs = {name: extend_history(_conformed(rows, schema), schema, os.path.join(root, name))
+               for name, rows, schema in histories}
     landings = (("season_weather", extract_weather(schedules)),
                 ("weather_summaries", _weather_summaries(schedules)),
                 ("forecast_options", _forecast_options(schedules)))

@@ -11,6 +11,7 @@ JSON Lines datasets addressed by the window label.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ from paddock.operators.ranking import top_per_group
 from paddock.operators.ratings import sessions_view
 from paddock.operators.windows import extraction_windows as _windows
 from paddock.operators.windows import sessions_in_windows
-from paddock.plans.ingest import accepted_docs, parse_result_files, version_documents
+from paddock.plans.ingest import parse_result_files, version_results
+from paddock.schemas import event_entry, lap_entry, search_hit
 from paddock.session import run_dir, shared_dir, use_utc
-from paddock.sources.fetch import detail_cascade
-from paddock.sources.files import spread, table
+from paddock.sources.fetch import detail_cascade, search_sessions
+from paddock.sources.fetch import fetch_session_details as call_session_details
+from paddock.sources.files import read_json_landing, spread, table, write_json_landing
 
-LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+RESULT_FILE_SCHEMA = "file_name string, landed_at timestamp, body string"
 
 
 def lap_chart_rows(chunks: DataFrame) -> DataFrame:
@@ -48,28 +51,63 @@ def with_finish_window(rows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def land(df: DataFrame, path: str, keys=("window_label",)) -> DataFrame:
     """Write a JSON Lines landing partitioned by ``keys`` (replacing only those partitions) and read it back."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Rebalancing by the keys keeps each label in few files, while adaptive
-        # execution splits a label holding a large share of the rows.
-        (df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys)
-         .option("timestampFormat", LANDING_TIMESTAMP_FORMAT).option("ignoreNullFields", "false").json(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return (spark.read.schema(df.schema).option("timestampFormat", LANDING_TIMESTAMP_FORMAT).json(path)
-            .select(*df.columns))
-
-
-def newest_documents(files: DataFrame) -> DataFrame:
-    """The newest accepted landing of every result document, as JSON text with its session id."""
-    docs = accepted_docs(parse_result_files(files))
+    write_json_landing(df, path, keys)
+    return read_json_landing(df.sparkSession, path, df.schema).select(*df.columns)
+
+
+def newest_documents(files: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """The newest accepted landing of every result document (of ``sessions``), unchanged, as a file of its own.
+
+    ``file_name``, ``landed_at`` and ``body`` are those of a landed result
+    file, so the versioning jobs read these rows as they read any other.
+    """
+    docs = (parse_result_files(files).where("accepted")
+            .select(F.col("doc.subsession_id").alias("subsession_id"), "file_name", "landed_at", "element_index",
+                    F.concat(F.lit("["), "text", F.lit("]")).alias("body")))
+    if sessions is not None:
+        docs = docs.join(sessions.select("subsession_id").distinct(), "subsession_id", "left_semi")
     newest = top_per_group(docs, ["subsession_id"], [F.col("landed_at").desc(), F.col("file_name").desc(),
                                                      F.col("element_index").desc()])
-    payload = F.struct(*[F.col(f"`{c}`") for c in newest.columns
-                         if c not in ("file_name", "landed_at", "element_index")])
-    return newest.select("subsession_id", F.to_json(payload).alias("document"))
+    return newest.drop("element_index")
+
+
+def landed_results(spark: SparkSession, target: str) -> DataFrame:
+    """Result files landed under ``target`` by :func:`extract`, as the versioning jobs take them."""
+    landed = read_json_landing(spark, os.path.join(target, "results"), RESULT_FILE_SCHEMA)
+    return landed.select("file_name", "landed_at", "body")
+
+
+def api_responses(windows: DataFrame, search: Callable[[str, str], list[dict]],
+                  fetch: Callable[[str, int], str], target: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Ask the API for the windows' sessions and details; returns the sources that :func:`extract` takes.
+
+    ``search`` and ``fetch`` are those of :mod:`paddock.sources.fetch`.  Every
+    response is checkpointed before use, so no later step repeats a call.
+    The errors of failed searches and calls are written to ``call_errors``.
+    """
+    shared_dir(windows.sparkSession)
+    found = search_sessions(windows, search).checkpoint()
+    calls = call_session_details(found.where("error is null"), fetch).checkpoint()
+    errors = (found.where("error is not null").select("run_id", "window_start", "subsession_id",
+                                                      F.lit("search").alias("kind"), "error")
+              .unionByName(calls.where("error is not null").select("subsession_id", "kind", "error"),
+                           allowMissingColumns=True))
+    errors.write.mode("append").parquet(os.path.join(target, "call_errors"))
+    now = F.current_timestamp()
+    label = window_label("window_start")
+    hits = found.where("error is null").select(
+        F.concat(label, F.lit("-searchseries.json")).alias("file_name"), "window_start", now.alias("landed_at"),
+        F.from_json("hit", search_hit()).alias("h")).select("file_name", "window_start", "landed_at", "h.*")
+    ok = calls.where("error is null")
+    files = ok.where("kind = 'result'").select(
+        F.concat(window_label(F.date_trunc("hour", now)), F.lit("-results.json")).alias("file_name"),
+        now.alias("landed_at"), F.concat(F.lit("["), "payload", F.lit("]")).alias("body"))
+
+    def chunks(kind: str, entry: T.StructType) -> DataFrame:
+        return ok.where(F.col("kind") == kind).select(
+            "subsession_id", now.alias("fetched_at"), F.from_json("payload", T.ArrayType(entry)).alias("entries"))
+
+    return hits, files, chunks("lap_chart", lap_entry()), chunks("event_log", event_entry())
 
 
 def extract(windows: DataFrame, hits: DataFrame, files: DataFrame, lap_chunks: DataFrame,
@@ -77,7 +115,7 @@ def extract(windows: DataFrame, hits: DataFrame, files: DataFrame, lap_chunks: D
     """Extract sessions of the windows and land search hits, results, lap charts and event logs.
 
     Returns the four landings read back, each with its ``window_label``, plus
-    the failed calls.  The sessions picked and their result documents are
+    the failed calls, which are also logged beside them.  The sessions picked and their result documents are
     computed once and checkpointed to the shared folder, so the landings and
     the call cascade never parse the landed files again.
     """
@@ -87,8 +125,7 @@ def extract(windows: DataFrame, hits: DataFrame, files: DataFrame, lap_chunks: D
     labels = windows.select("run_id", "window_start", "window_label")
     picked = (in_windows.join(labels, ["run_id", "window_start"])
               .select("subsession_id", "window_label").distinct().checkpoint())
-    documents = (newest_documents(files).join(picked.select("subsession_id").distinct(), "subsession_id", "left_semi")
-                 .checkpoint())
+    documents = newest_documents(files, picked).checkpoint()
     newest_hits = top_per_group(hits, ["subsession_id"], [F.col("landed_at").desc()]).drop("file_name")
     search = newest_hits.join(picked, "subsession_id")
     kept, failed = detail_cascade(
@@ -103,6 +140,8 @@ def extract(windows: DataFrame, hits: DataFrame, files: DataFrame, lap_chunks: D
     logs_wanted = wanted.where("kind = 'event_log'").select(F.col("subsession_id").alias("_sid"), "window_label")
     log_rows = log_chunks.select(F.col("subsession_id").alias("_sid"), F.explode("entries").alias("_e"))
     logs = log_rows.join(logs_wanted, "_sid").select("_e.*", "window_label")
+    (failed.withColumn("extracted_at", F.current_timestamp())
+     .write.mode("append").parquet(os.path.join(target, "failed_calls")))
     return {
         "search_hits": land(search, os.path.join(target, "search_hits")),
         "results": land(results, os.path.join(target, "results")),
@@ -222,21 +261,13 @@ def hourly_extraction(spark: SparkSession, source_dir: str, now=None, target: st
     windows = _windows(request)
     target = target or run_dir(spark, "hourly_extraction")
     landed = extract(windows, *_sources(spark, source_dir), target)
-    docs = landed["results"]
-    history = table(spark, source_dir, "result_history")
-    appended = version_documents(docs.select(F.from_json("document", _document_schema()).alias("d")).select("d.*"),
-                                 history)
+    appended = version_results(landed_results(spark, target), table(spark, source_dir, "result_history"))
     appended.write.mode("append").parquet(os.path.join(target, "result_history"))
     added = spark.read.parquet(os.path.join(target, "result_history")).agg(
         F.count(F.lit(1)).alias("history_rows_appended"))
     return window_summary(windows, landed).withColumn("history_rows_appended", added.scalar())
 
 
-def _document_schema() -> T.StructType:
-    from paddock.schemas import result_document
-    return result_document()
-
-
 def backfill_extraction(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Extract the hourly windows of every backfill request, newest window first; no versioning."""
     use_utc(spark)

@@ -98,17 +98,17 @@ def _staged_once(stage: DataFrame) -> DataFrame:
     return stage.checkpoint()
 
 
-def version_documents(docs: DataFrame, history: DataFrame, load_ts=None) -> DataFrame:
-    """Staged rows of a batch of parsed documents that the history has never seen, stamped with one load time."""
-    stage = _staged_once(stage_results(_flatten(docs)))
-    fresh = unseen_rows(stage, history.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)
-    return fresh.withColumn(LOADDATE, load_timestamp(load_ts))
-
-
 def version_results(files: DataFrame, history: DataFrame, load_ts=None) -> DataFrame:
-    """Staged rows of a batch of landed files that the history has never seen, stamped with one load time."""
+    """Staged rows of a batch of landed files that the history has never seen, stamped with one load time.
+
+    Equal rows share their session, so only history within the batch's range
+    of session ids is read.  Ids grow with time: on a history written load by
+    load, the range skips the files of older sessions.
+    """
     stage = _staged_once(staged_results(files))
-    fresh = unseen_rows(stage, history.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)
+    lowest, highest = stage.agg(F.min("subsession_id"), F.max("subsession_id")).first()
+    in_range = history.where(F.col("subsession_id").between(F.lit(lowest), F.lit(highest)))
+    fresh = unseen_rows(stage, in_range.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)
     return fresh.withColumn(LOADDATE, load_timestamp(load_ts))
 
 

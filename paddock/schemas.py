@@ -288,3 +288,34 @@ DEFAULT_RATING = 1350
 def history_schema() -> T.StructType:
     """A result history row: the staged columns, then the load stamp."""
     return T.StructType(list(staged_result().fields) + [T.StructField("loaddate", T.TimestampType(), True)])
+
+
+# Responses of the session API: a search hit, a lap of an entrant, an event of a session.
+SEARCH_HIT_DDL = """
+subsession_id bigint, session_id bigint, series_id bigint, series_name string, season_id bigint,
+season_year bigint, season_quarter bigint, race_week_num bigint, event_type bigint, event_type_name string,
+license_category_id bigint, license_category string, official_session boolean, start_time string,
+end_time string, num_drivers bigint, event_strength_of_field bigint,
+track struct<track_id: bigint, track_name: string, config_name: string>, winner_name string
+"""
+LAP_ENTRY_DDL = """
+group_id bigint, cust_id bigint, display_name string, lap_number bigint, flags bigint, incident boolean,
+session_time bigint, lap_time bigint, lap_position bigint, interval bigint, interval_units string,
+car_number string, personal_best_lap boolean, fastest_lap boolean, lap_events array<string>
+"""
+EVENT_ENTRY_DDL = """
+subsession_id bigint, simsession_number bigint, session_time bigint, event_seq bigint, event_code bigint,
+group_id bigint, cust_id bigint, display_name string, lap_number bigint, description string, message string
+"""
+
+
+def search_hit() -> T.StructType:
+    return T.StructType.fromDDL(SEARCH_HIT_DDL)
+
+
+def lap_entry() -> T.StructType:
+    return T.StructType.fromDDL(LAP_ENTRY_DDL)
+
+
+def event_entry() -> T.StructType:
+    return T.StructType.fromDDL(EVENT_ENTRY_DDL)

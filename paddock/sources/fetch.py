@@ -34,15 +34,16 @@ def fetch_session_details(sessions: DataFrame, fetch: Callable[[str, int], str],
 
     def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for sid in batch["subsession_id"].tolist():
+                rows = []
                 for kind in kinds:
                     try:
                         rows.append((sid, kind, fetch(kind, int(sid)), None))
                     except Exception as exc:
                         rows.append((sid, kind, None, f"{type(exc).__name__}: {exc}"))
                         break
-            yield pd.DataFrame(rows, columns=["subsession_id", "kind", "payload", "error"])
+                # One session at a time, so a task holds few payloads.
+                yield pd.DataFrame(rows, columns=["subsession_id", "kind", "payload", "error"])
 
     ids = sessions.select("subsession_id").distinct().repartition(partitions, "subsession_id")
     return ids.mapInPandas(calls, CALL_SCHEMA)
@@ -61,15 +62,16 @@ def search_sessions(windows: DataFrame, search: Callable[[str, str], list[dict]]
 
     def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for run_id, start, begin, end in batch[["run_id", "window_start", "api_begin", "api_end"]].itertuples(
                     index=False):
+                rows = []
                 try:
                     for hit in search(begin, end):
                         rows.append((run_id, start, int(hit["subsession_id"]), json.dumps(hit), None))
                 except Exception as exc:
                     rows.append((run_id, start, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=["run_id", "window_start", "subsession_id", "hit", "error"])
+                found = pd.DataFrame(rows, columns=["run_id", "window_start", "subsession_id", "hit", "error"])
+                yield found.astype({"subsession_id": "Int64"})
 
     todo = windows.select("run_id", "window_start", "api_begin", "api_end").repartition(partitions)
     return todo.mapInPandas(calls, SEARCH_SCHEMA)
@@ -80,13 +82,12 @@ def fetch_url_column(df: DataFrame, url_col: str, fetch: Callable[[str], str], p
 
     def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for url in batch[url_col].tolist():
                 try:
-                    rows.append((url, fetch(url), None))
+                    row = (url, fetch(url), None)
                 except Exception as exc:
-                    rows.append((url, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=[url_col, "body", "error"])
+                    row = (url, None, f"{type(exc).__name__}: {exc}")
+                yield pd.DataFrame([row], columns=[url_col, "body", "error"])
 
     urls = df.where(F.col(url_col).isNotNull()).select(url_col).distinct().repartition(partitions, url_col)
     return urls.mapInPandas(calls, f"{url_col} string, body string, error string")

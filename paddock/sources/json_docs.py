@@ -34,8 +34,8 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
     """One row per array element of every file, with its parse outcome.
 
     Keeps every input column except the body, and adds ``element_index``
-    (null for a body that is not a JSON array), ``accepted`` and ``doc`` (the
-    element parsed with ``schema``).  An element is accepted when it is an
+    (null for a body that is not a JSON array), ``accepted``, ``text`` (the
+    element as landed) and ``doc`` (the element parsed with ``schema``).  An element is accepted when it is an
     object with a non-null ``key_field`` whose fields parse with their
     declared types.  With ``strict`` given, only the fields of ``strict`` must
     parse: an element failing elsewhere is parsed again on ``strict`` alone
@@ -74,13 +74,14 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
         *keep,
         F.when(~F.col("_bad_file"), F.col("element_index").cast("int")).alias("element_index"),
         F.coalesce(accepted, F.lit(False)).alias("accepted"),
+        F.col("_text").alias("text"),
         F.col("doc").dropFields(CORRUPT).alias("doc"),
     )
 
 
 def accepted_documents(parsed: DataFrame) -> DataFrame:
     """Accepted elements of :func:`parse_json_arrays`, the document fields flattened to columns."""
-    keep = [c for c in parsed.columns if c not in ("doc", "accepted")]
+    keep = [c for c in parsed.columns if c not in ("doc", "accepted", "text")]
     return parsed.where("accepted").select(*keep, "doc.*")
 
 

@@ -55,13 +55,16 @@ def landed_table_stream(spark: SparkSession, path: str, glob: str = "*.parquet",
     return reader.parquet(path)
 
 
-def appended_history(spark: SparkSession, path: str, exclude_batch: int | None = None) -> DataFrame:
-    """Rows the stream appended so far, optionally without one micro-batch's folder."""
+def appended_history(spark: SparkSession, path: str, exclude_batch: int | None = None,
+                     after_batch: int | None = None) -> DataFrame:
+    """Rows the stream appended so far, optionally without one micro-batch's folder or only after one."""
     if not exists(spark, os.path.join(path, "batch=*")):
         return spark.createDataFrame([], history_schema())
     written = spark.read.parquet(path)
     if exclude_batch is not None and "batch" in written.columns:
         written = written.where(F.col("batch") != exclude_batch)
+    if after_batch is not None:
+        written = written.where(F.col("batch") > after_batch)
     return written.select(*history_schema().fieldNames())
 
 
