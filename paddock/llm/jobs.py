@@ -42,16 +42,15 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """The documents' tokens in sequences of at most 4096, with a checksum of each piece's ids."""
+    """The documents' tokens in sequences of at most 4096."""
     with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
-        pieces = packing.pack(documents, file.read())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+        return packing.pack(documents, file.read())
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's tokens in sequences."""
-    return packed(_table(spark, source_dir, "documents"))
+    """Where every document's tokens stand in sequences, with a checksum of each piece's ids."""
+    return packed(_table(spark, source_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
