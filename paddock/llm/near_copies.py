@@ -193,8 +193,9 @@ def near_copy_groups(documents: DataFrame, id_column: str = "doc_id", text_colum
     ``component_id`` is the least id that confirmed links reach, and ``kept``
     marks the one document of each group that has it.  A text without words,
     or null, has no shingles and is linked with nothing; one with fewer words
-    than a shingle holds is a single shingle.  Ids must be unique whole
-    numbers; rows with a null id are left out, and other columns are ignored.
+    than a shingle holds is a single shingle.  Ids are whole numbers that each
+    stand for one text; rows that repeat both get equal results.  Rows with a
+    null id are left out, and other columns are ignored.
     """
     spark = documents.sparkSession
     shared_dir(spark)

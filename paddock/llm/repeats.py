@@ -286,8 +286,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     Adds ``n_bytes`` of the text as UTF-8, ``n_removed``, ``n_spans`` (removed
     runs) and ``kept``, the remaining bytes joined; a cut can part a character.
-    Columns already named so are replaced.  Null counts as an empty text.  Ids
-    must be unique; a row without an id is neither compared nor cut.
+    Columns already named so are replaced.  Null counts as an empty text.  Rows
+    that repeat an id and its text are one document: they don't count as
+    copies of each other, and each gets the same result.  An id must not stand
+    for different texts; a row without an id is neither compared nor cut.
     """
     spark = documents.sparkSession
     shared_dir(spark)
@@ -297,6 +299,8 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     profiles = texts.withColumn("sha", F.sha2("text", 256)).mapInArrow(
         _profiles, f"id {kind}, sha string, own array<struct<a:long,b:long>>, stretches array<struct<{_STRETCH}>>"
     ).checkpoint()
+    if not profiles.groupBy("id").count().where("count > 1").isEmpty():
+        texts, profiles = texts.dropDuplicates(["id"]), profiles.dropDuplicates(["id"]).checkpoint()
     same = profiles.groupBy("sha").agg(F.min("id").alias("id"), F.count("*").alias("texts"))
     stretches = (profiles.join(same.select("id", "texts"), "id").select("id", "texts", F.explode("stretches").alias("s"))
                  .select("id", "texts", "s.*").withColumn("copies", F.when(F.col("texts") > 1, 2).otherwise(F.col("copies"))))
