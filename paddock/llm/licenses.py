@@ -1,12 +1,15 @@
 """Finding license notices: exact phrases, and a set-similarity join with notice templates.
 
 The join compares the lines of texts with templates, both as sets of words.
-A line matches a template when it contains a given share of its words.  Words
+A line matches a template when it contains a given share of its words.  So
+does a run of words half as long again as the template, which finds notices
+that are wrapped over lines.  Words
 are ordered by how many documents of the whole table hold them, rarest first.
 If a line holds enough of a template, it holds one of the template's rarest
 words (*prefix*); words beyond that place can only add so many more
 (*position*), and a line with too few words can't match at all (*length*).
-What passes is counted in full.
+What passes is counted in full.  Runs are looked for only around the rarest
+words.
 """
 
 from __future__ import annotations
@@ -83,9 +86,29 @@ def _phrases(documents: DataFrame, text: str, phrases: Mapping[str, str]) -> Dat
         F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("base_labels"))
 
 
+def _run_length(notice: str) -> int:
+    return len(notice.split()) * 3 // 2
+
+
+def _runs(texts: DataFrame, rarest: Sequence[str], longest: int, templates: DataFrame) -> DataFrame:
+    """Templates whose rare words a text holds, and the most words of each in a run around such a word."""
+    rare = F.filter(F.transform("words", lambda word, i: F.struct(i.alias("i"), word.alias("word"))),
+                    lambda x: x.word.isin(*rarest))
+    start = F.greatest(F.col("at.i") - longest + 1, F.lit(0))
+    near = (texts.select("id", _words(F.col("text")).alias("words")).select("id", "words", F.explode(rare).alias("at"))
+            .select("id", "at.word", (F.col("at.i") - start).alias("place"),
+                    F.slice("words", start + 1, F.lit(2 * longest - 1)).alias("around")))
+    first = F.greatest(F.col("place") - F.col("length") + 1, F.lit(0))
+    held = F.transform(F.sequence(first, F.col("place")), lambda i: F.size(
+        F.array_intersect("template", F.slice("around", i + 1, F.col("length")))))
+    return (near.join(F.broadcast(templates), "word")
+            .where(F.size(F.array_intersect("template", "around")) >= F.col("needed"))
+            .withColumn("common", F.array_max(held)))
+
+
 def matching_notices(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, share: float = 0.8,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document with a matching line: the id, the ``labels`` and the largest share found, ``score``."""
+    """Per document with a matching line or run: the id, the ``labels`` and the largest share found, ``score``."""
     vocabulary = sorted({word for notice, _ in notices for word in notice.split()})
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     held = texts.select(F.explode(F.array_intersect(_strings(vocabulary), F.split(F.lower("text"), f"{_OTHER}+"))).alias("word"))
@@ -98,22 +121,28 @@ def matching_notices(documents: DataFrame, notices: Sequence[tuple[str, str]] =
         words = sorted(set(notice.split()), key=ordered.index)
         needed = math.ceil(share * len(words) - 1e-9)
         prefixes += [F.struct(F.lit(word).alias("word"), F.lit(i).alias("i"), F.lit(needed).alias("needed"),
-                              _strings(words).alias("template"), F.lit(label).alias("label"))
+                              _strings(words).alias("template"), F.lit(label).alias("label"),
+                              F.lit(_run_length(notice)).alias("length"))
                      for i, word in enumerate(words[:len(words) - needed + 1])]
     templates = documents.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
 
     least = min(math.ceil(share * len(set(notice.split())) - 1e-9) for notice, _ in notices)
-    rare = _any_word(sorted({word for notice, _ in notices for word in sorted(set(notice.split()), key=ordered.index)[
-        :len(set(notice.split())) - math.ceil(share * len(set(notice.split())) - 1e-9) + 1]}))
-    lines = (texts.where(F.col("text").rlike(rare)).select("id", F.explode(F.split("text", "\n")).alias("line"))
+    rarest = sorted({word for notice, _ in notices for word in sorted(set(notice.split()), key=ordered.index)[
+        :len(set(notice.split())) - math.ceil(share * len(set(notice.split())) - 1e-9) + 1]})
+    rare = _any_word(rarest)
+    likely = texts.where(F.col("text").rlike(rare))
+    lines = (likely.select("id", F.explode(F.split("text", "\n")).alias("line"))
              .where(F.col("line").rlike(rare))
              .select("id", F.array_intersect(_strings(ordered), _words(F.col("line"))).alias("line"))
              .where(F.size("line") >= least))
     at = lines.select("id", "line", F.posexplode("line").alias("j", "word"))
     more = F.least(F.size("template") - F.col("i"), F.size("line") - F.col("j"))
     common = F.size(F.array_intersect("template", "line"))
-    return (at.join(F.broadcast(templates), "word").where(more >= F.col("needed"))
-            .where(common >= F.col("needed"))
+    in_lines = at.join(F.broadcast(templates), "word").where(more >= F.col("needed")).withColumn("common", common)
+    in_runs = _runs(likely, rarest, max(_run_length(notice) for notice, _ in notices), templates)
+    columns = ["id", "label", "common", "needed", "template"]
+    common = F.col("common")
+    return (in_lines.select(columns).unionByName(in_runs.select(columns)).where(common >= F.col("needed"))
             .groupBy("id").agg(F.collect_set("label").alias("labels"), F.max(common / F.size("template")).alias("score")))
 
 
@@ -126,7 +155,7 @@ def license_notices(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     stand in a row; ``first_word`` and ``last_word``, the least and greatest of
     these places, counted in words, or null; ``base_labels`` of the phrases;
     ``labels``, which adds those of matching notices; and ``score``, 1 for a
-    phrase and else the largest share of a notice's words in one line.
+    phrase and else the largest share of a notice's words in one line or run.
     Null counts as an empty text.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
