@@ -8,9 +8,16 @@ restaurant of the context that is a byte shorter, which all its longer ones
 share.  Seating is sampled by Gibbs sweeps, and the predictive probabilities
 are averages over the sweeps after the first few.
 
-Counts cover all training texts.  A context has a restaurant of its own if it
-holds a fixed share of all bytes; its customers otherwise sit in the next
-shorter one that does.  So the model's size is bounded, whatever the corpus.
+Every context of the training texts has its restaurant, however rare it is.
+Restaurants whose contexts end in the same three bytes depend on others only
+through the shorter contexts, so tasks seat them in parallel:
+
+1. Texts are dealt into parts, each of which lists its distinct contexts.
+2. The lists are dealt by the last three bytes of the context and seated, which
+   gives the customers of the shorter contexts.  Those number no more than
+   there are strings of three bytes, and are seated at once.
+3. The long contexts are seated again, given the short ones.  Each part gets
+   the probabilities that its own texts ask for.
 """
 
 from __future__ import annotations
@@ -23,18 +30,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.texts import LOWER, SPACED, column_bytes, hashed_words, mix, sliced
+from paddock.llm.texts import LOWER, SPACED, column_bytes, hashed_words, lists, mix, sliced
 from paddock.session import shared_dir
 
 ORDER = 6
+ROOT = 3  # contexts from this length on are seated by tasks
 END = 0x0A
+PART = 1 << 25  # bytes of text in a part
 
 
 @dataclass(frozen=True)
 class Seating:
-    """``contexts`` bounds the restaurants of each length; the other values steer the sampler."""
+    """Values that steer the sampler."""
 
-    contexts: int = 1 << 17
     sweeps: int = 8
     skipped: int = 3
     discount: float = 0.5
@@ -79,35 +87,50 @@ def _added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return codes, np.bincount(which, np.concatenate([n for _, n in found]), len(codes)).astype(np.int64)
 
 
-def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte follows each of the longest contexts, once per task."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for batch in sliced(batches, "text", 1 << 21):
-        found.append(np.unique(_codes(batch.column("text"))[0], return_counts=True))
-        if len(found) == 8:
-            found = [_added(found)]
-    codes, counts = _added(found)
-    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
-
+def _byte_counts(buckets: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """How often each byte follows each of the longest contexts in a part's training texts; 0 if only in others."""
+    def run(key: tuple, texts: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for batch in sliced(texts.to_batches(), "text", 1 << 21):
+            codes, offsets = _codes(batch.column("text"))
+            learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            marked, n = np.unique(2 * codes + np.repeat(learnt, np.diff(offsets)), return_counts=True)
+            found.append((marked >> 1, n * (marked & 1)))
+            if len(found) == 8:
+                found = [_added(found)]
+        codes, counts = _added(found)
+        bucket = mix(((codes >> 8) & ((1 << (8 * ROOT)) - 1)).astype(np.uint64)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        return pa.table({"part": pa.array([key[0].as_py()] * buckets, pa.int64()), "bucket": pa.array(range(buckets), pa.int64()),
+                         "codes": lists(codes[order], ends), "counts": lists(counts[order], ends)})
+    return run
 
-def _context(order: int) -> Column:
-    return F.shiftright("code", 8).bitwiseAND(F.lit((1 << (8 * order)) - 1))
 
+def _seated(rule: Seating, shorter) -> Callable[[pa.Table], pa.Table]:
+    """Seats a bucket's restaurants.
 
-def _customers(training: DataFrame, rule: Seating) -> DataFrame:
-    """Customers of every restaurant that are not sent by a longer context: order, context and byte, count."""
-    counts = (training.select("text").mapInArrow(_byte_counts, "code long, n long")
-              .groupBy("code").agg(F.sum("n").alias("n")).checkpoint())
-    least = (counts.agg(F.sum("n")).first()[0] or 0) / rule.contexts
-    seated = counts.withColumn("at", F.lit(0))
-    for order in range(1, ORDER + 1):
-        # No more than rule.contexts rows can hold that share each.
-        own = (counts.groupBy(_context(order).alias("context")).agg(F.sum("n").alias("held"))
-               .where(F.col("held") >= max(1.0, least)).select("context", F.lit(order).alias("own")))
-        seated = (seated.join(F.broadcast(own), _context(order) == F.col("context"), "left")
-                  .select("code", "n", F.coalesce("own", "at").alias("at")))
-    bits = F.element_at(F.array(*(F.lit((1 << (8 * (k + 1))) - 1) for k in range(ORDER + 1))), F.col("at") + 1)
-    return (seated.groupBy("at", F.col("code").bitwiseAND(bits).alias("cell")).agg(F.sum("n").alias("n")))
+    Without the ``shorter`` ones, returns the customers sent to them, and else
+    the log probabilities of each part's codes.
+    """
+    def run(lists_of_parts: pa.Table) -> pa.Table:
+        given = lists_of_parts.combine_chunks()
+        sizes = given.column("codes").combine_chunks().value_lengths().to_numpy()
+        flat, counts = (given.column(c).combine_chunks().flatten().to_numpy() for c in ("codes", "counts"))
+        codes, which = np.unique(flat, return_inverse=True)
+        n = np.bincount(which, counts, len(codes))
+
+        def above(cells: np.ndarray) -> np.ndarray:
+            return 10 ** log_chances(cells & ((1 << (8 * ROOT)) - 1), shorter.value if shorter else [])
+
+        levels = sample_seating(np.full(len(codes), ORDER), codes, n, rule, ROOT, above)
+        if not shorter:
+            cells, at = np.unique(levels[ROOT].cells & ((1 << (8 * ROOT)) - 1), return_inverse=True)
+            return pa.table({"cell": cells, "n": np.bincount(at, levels[ROOT].tables, len(cells)).astype(np.int64)})
+        logs = log_chances(codes, levels, above(codes)).astype(np.float32)[which]
+        return pa.table({"part": given.column("part"), "codes": given.column("codes"),
+                         "logs": lists(logs, np.r_[0, np.cumsum(sizes)])})
+    return run
 
 
 def _tables(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, rule: Seating,
@@ -137,44 +160,53 @@ class Restaurants:
         self.cells, self.own = cells, own
         self.contexts, self.where = np.unique(cells >> 8, return_inverse=True)
         self.kept, self.left = np.zeros(len(cells)), np.zeros(len(self.contexts))
+        self.tables = np.zeros(len(cells))
 
     def total(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.where, values, len(self.contexts))
 
 
-def sample_seating(at: np.ndarray, cell: np.ndarray, n: np.ndarray, rule: Seating) -> list[Restaurants]:
-    """Restaurants by context length, with averaged shares.
+def _even(cells: np.ndarray) -> np.ndarray:
+    return np.full(len(cells), 1 / 256)
+
+
+def sample_seating(at: np.ndarray, cell: np.ndarray, n: np.ndarray, rule: Seating, root: int = 0,
+                   above: Callable[[np.ndarray], np.ndarray] = _even) -> list[Restaurants]:
+    """Restaurants by context length, with averaged shares; those shorter than ``root`` are empty.
 
     A byte's probability is ``kept`` of its cell plus ``left`` of the context
-    times its probability in the parent.
+    times its probability in the parent.  ``above`` gives the latter for cells
+    of the shortest contexts.
     """
     rng = np.random.default_rng(17)
     levels: list[Restaurants] = []
     sent = np.zeros(0, np.int64)
-    for order in range(ORDER, -1, -1):
+    for order in range(ORDER, root - 1, -1):
         here = at == order
         cells = np.unique(np.concatenate([cell[here], sent]))
         own = np.zeros(len(cells))
         own[np.searchsorted(cells, cell[here])] = n[here]
         levels.insert(0, Restaurants(cells, own))
         sent = np.unique(cells & ((1 << (8 * order)) - 1)) if order else sent
-    up = [None, *(np.searchsorted(levels[k - 1].cells, levels[k].cells & ((1 << (8 * k)) - 1))
-                  for k in range(1, ORDER + 1))]
-    tables = [np.minimum(x.own, 1.0) + (x.own == 0) for x in levels]
-    chance = [np.full(len(x.cells), 1 / 256) for x in levels]
+    levels = [Restaurants(np.zeros(0, np.int64), np.zeros(0)) for _ in range(root)] + levels
+    up = {k: np.searchsorted(levels[k - 1].cells, levels[k].cells & ((1 << (8 * k)) - 1)) for k in range(root + 1, ORDER + 1)}
+    for level in levels:
+        level.tables = np.minimum(level.own, 1.0) + (level.own == 0)
+    chance, first = [_even(x.cells) for x in levels], above(levels[root].cells)
     for sweep in range(rule.sweeps):
         customers: list[np.ndarray] = [np.zeros(0)] * (ORDER + 1)
-        for k in range(ORDER, -1, -1):
+        for k in range(ORDER, root - 1, -1):
+            level = levels[k]
+            customers[k] = level.own + (np.bincount(up[k + 1], levels[k + 1].tables, len(level.cells)) if k < ORDER else 0)
+            parent = chance[k - 1][up[k]] if k > root else first
+            others = level.total(level.tables)[level.where] - level.tables
+            level.tables = _tables(customers[k], others, parent, rule, rng)
+        for k in range(root, ORDER + 1):
             level = levels[k]
-            customers[k] = level.own + (np.bincount(up[k + 1], tables[k + 1], len(level.cells)) if k < ORDER else 0)
-            parent = chance[k - 1][up[k]] if k else np.full(len(level.cells), 1 / 256)
-            others = level.total(tables[k])[level.where] - tables[k]
-            tables[k] = _tables(customers[k], others, parent, rule, rng)
-        for k, level in enumerate(levels):
             whole = rule.strength + level.total(customers[k])
-            kept = (customers[k] - rule.discount * tables[k]) / whole[level.where]
-            left = (rule.strength + rule.discount * level.total(tables[k])) / whole
-            parent = chance[k - 1][up[k]] if k else 1 / 256
+            kept = (customers[k] - rule.discount * level.tables) / whole[level.where]
+            left = (rule.strength + rule.discount * level.total(level.tables)) / whole
+            parent = chance[k - 1][up[k]] if k > root else first
             chance[k] = kept + left[level.where] * parent
             if sweep >= rule.skipped:
                 level.kept += kept / (rule.sweeps - rule.skipped)
@@ -182,9 +214,9 @@ def sample_seating(at: np.ndarray, cell: np.ndarray, n: np.ndarray, rule: Seatin
     return levels
 
 
-def log_chances(codes: np.ndarray, levels: list[Restaurants]) -> np.ndarray:
-    """Log10 probability of the last byte of each code after the bytes before it."""
-    chance = np.full(len(codes), 1 / 256)
+def log_chances(codes: np.ndarray, levels: list[Restaurants], above: np.ndarray | None = None) -> np.ndarray:
+    """Log10 probability of the last byte of each code after the bytes before it; ``above`` is that without ``levels``."""
+    chance = _even(codes) if above is None else above
     for k, level in enumerate(levels):
         if not len(level.cells):
             continue
@@ -242,28 +274,32 @@ def _word_counts(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _text_scores(model, common, counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text the model's score, and what common words add to the baseline."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(counts.value + 0.1)
-        for batch in sliced(batches, "text", 1 << 21):
+def _text_scores(common, counts) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Per text of a part the model's score, and what common words add to the baseline."""
+    def run(texts: pa.Table, model: pa.Table) -> pa.Table:
+        logs, out = np.log10(counts.value + 0.1), []
+        known, chances = (model.column(c).combine_chunks().flatten().to_numpy() for c in ("codes", "logs"))
+        order = np.argsort(known)
+        known, chances = known[order], chances[order].astype(np.float64)
+        for batch in sliced(texts.to_batches(), "text", 1 << 21):
             codes, offsets = _codes(batch.column("text"))
             own = np.repeat(np.arange(len(batch)), np.diff(offsets))
             score = np.zeros(len(batch))
             for low in range(0, len(codes), 1 << 22):
                 # Each distinct code is looked up once.
                 distinct, which = np.unique(codes[low:low + (1 << 22)], return_inverse=True)
-                value = log_chances(distinct, model.value)[which]
+                value = chances[np.searchsorted(known, distinct)][which]
                 score += np.bincount(own[low:low + (1 << 22)], value, len(batch))
             words, first = hashed_words(*column_bytes(batch.column("text")))
             found, at = _is_common(words, common.value)
             text = np.repeat(np.arange(len(batch)), np.diff(first))[found]
             at = at[found]
-            yield pa.RecordBatch.from_arrays(
+            out.append(pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"), pa.array(np.diff(first) + 1), pa.array(score),
                  pa.array(np.bincount(text, logs[at], len(batch)) if len(at) else np.zeros(len(batch))),
                  pa.array(np.bincount(text[counts.value[at] > 0], minlength=len(batch)))],
-                ["id", "held_out", "n_tokens", "score", "common_logs", "common_known"])
+                ["id", "held_out", "n_tokens", "score", "common_logs", "common_known"]))
+        return pa.Table.from_batches(out)
     return run
 
 
@@ -287,8 +323,15 @@ def score_texts(documents: DataFrame, held_out: Column, rule: Seating = Seating(
     training = texts.where("not held_out")
 
     common = send(_common(training, rule))
-    cells = _customers(training, rule).toArrow()
-    model = sample_seating(*(cells.column(c).to_numpy() for c in ("at", "cell", "n")), rule)
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART
+    dealt = texts.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).groupBy("part")
+    listed = dealt.applyInArrow(_byte_counts(max(64, 4 * parts)),
+                                "part long, bucket long, codes array<long>, counts array<long>").checkpoint().groupBy("bucket")
+    # No more rows than there are strings of ROOT bytes.
+    short = listed.applyInArrow(_seated(rule, None), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells, n = (short.column(c).to_numpy() for c in ("cell", "n"))
+    shorter = send(sample_seating(np.full(len(cells), ROOT - 1), cells, n, rule))
+    model = listed.applyInArrow(_seated(rule, shorter), "part long, codes array<long>, logs array<float>").groupBy("part")
     pairs = texts.mapInArrow(_word_counts(common), "word long, id long, n long, learnt long")
     word = Window.partitionBy("word")
     counted = (pairs.withColumn("c", F.sum("learnt").over(word))
@@ -305,8 +348,8 @@ def score_texts(documents: DataFrame, held_out: Column, rule: Seating = Seating(
     counts = np.zeros(len(common.value))
     counts[np.searchsorted(common.value, found.column("word").to_numpy().view(np.uint64))] = found.column("learnt").to_numpy()
 
-    scored = texts.mapInArrow(
-        _text_scores(send(model), common, send(counts)),
+    scored = dealt.cogroup(model).applyInArrow(
+        _text_scores(common, send(counts)),
         "id long, held_out boolean, n_tokens long, score double, common_logs double, common_known long")
     rare = sums.where("id is not null").select("id", "logs", "known")
     zero = F.lit(0)
