@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import byte_pairs, language_model, licenses, packing, quality, urls
+from paddock.llm.fill_middle import fill_middle, restore
 from paddock.llm.near_copies import near_copy_groups
 from paddock.llm.neighbours import nearest_neighbours
 from paddock.llm.repeats import remove_repeats
@@ -83,3 +84,10 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability of every document under a model learnt from nine in ten of them."""
     return language_model.score_texts(_table(spark, source_dir, "documents"), quality.held_out("doc_id", 10))
+
+
+def filled_middles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the new text and of the one restored from it."""
+    arranged = fill_middle(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return restore(arranged.withColumn("output_sha256", F.col("sha256"))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.col("sha256").alias("restored_sha256"))
