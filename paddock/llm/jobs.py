@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_pairs, language_model, licenses, packing, quality, urls
+from paddock.llm import byte_pairs, language_model, licenses, packing, quality, urls, word_lexicon
 from paddock.llm.fill_middle import fill_middle, restore
 from paddock.llm.near_copies import near_copy_groups
 from paddock.llm.neighbours import nearest_neighbours
@@ -91,3 +91,14 @@ def filled_middles(spark: SparkSession, source_dir: str) -> DataFrame:
     arranged = fill_middle(_table(spark, source_dir, "documents").select("doc_id", "text"))
     return restore(arranged.withColumn("output_sha256", F.col("sha256"))).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.col("sha256").alias("restored_sha256"))
+
+
+def word_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's word-level token ids and of the text decoded from them."""
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    encoded = word_lexicon.encode(_table(spark, source_dir, "documents").select("doc_id", "text"), tokenizer)
+    digested = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                              F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), "token_ids")
+    return word_lexicon.decode(digested, tokenizer).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
