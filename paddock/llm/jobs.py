@@ -57,7 +57,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur again."""
     cut = remove_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 # Which pages may be used, by host and path.

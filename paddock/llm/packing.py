@@ -9,7 +9,6 @@ the last sequence of a partition is left partly empty.
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -21,67 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.texts import sliced
-
-# Words kept with their ids by each task.
-REMEMBERED = 400_000
-
-# Parts words that are tokenized together.  A lone null character is a token
-# of its own, and words that hold one are tokenized alone.
-MARK = "\0"
-
-
-class WordTokens(dict):
-    """Maps a word, as UTF-8 bytes, to its token ids, packed as 32-bit integers.
-
-    For tokenizers that drop white space, so that a word's ids don't depend
-    on its neighbours.
-    """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.mark = self._ids([MARK])[0]
-        self[b""] = b""
-
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.concatenate([np.array(x.ids, np.uint32) for x in found])
-
-    def learn(self, words: set[bytes]) -> None:
-        """Tokenize the words that aren't known yet, many at once."""
-        if len(self) + len(words) > REMEMBERED:
-            self.clear()
-            self[b""] = b""
-        plain: dict[bytes, tuple[bytes, bytes]] = {}
-        for word in words - self.keys():
-            core, end = word.lower() if word.isascii() else word, b""
-            # A full stop or comma after a letter is a token of its own.
-            if core[-1:] in (b".", b",") and core[-2:-1].isalpha():
-                core, end = core[:-1], core[-1:]
-            plain[word] = core, end
-        new = list({part for parts in plain.values() for part in parts} - self.keys())
-        for k in range(0, len(new), 4096):
-            some = [w for w in new[k:k + 4096] if MARK.encode() not in w]
-            ids = self._ids([f" {MARK} ".join(w.decode() for w in some) + f" {MARK}"])
-            packed, low = ids.tobytes(), 0
-            for word, end in zip(some, (np.flatnonzero(ids == self.mark) * 4).tolist(), strict=True):
-                self[word], low = packed[low:end], end + 4
-        for word in new:
-            if word not in self:
-                self[word] = self._ids([word.decode()]).tobytes()
-        for word, (core, end) in plain.items():
-            self[word] = self[core] + self[end]
-
-    def texts(self, column: pa.Array) -> Iterator[bytes]:
-        """Packed ids of each text; none for null."""
-        split = [(text or "").encode().replace(b"\n", b" ").split(b" ") for text in column.to_pylist()]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.__getitem__, words))
-
+from paddock.llm.word_lexicon import TOGETHER, frequent_words, share_lexicon, shared_encoder
 
 @dataclass
 class Sequence:
@@ -155,20 +94,16 @@ class Packer:
         return batch
 
 
-_loaded: dict[str, WordTokens] = {}
-
-
-def _pack(tokenizer, end_id: int, length: int, opened: int,
+def _pack(tokenizer, lexicon: str, end_id: int, length: int, opened: int,
           least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer.value not in _loaded:
-            _loaded.clear()
-            _loaded[tokenizer.value] = WordTokens(tokenizer.value)
-        words, end = _loaded[tokenizer.value], np.array([end_id], np.uint32).tobytes()
+        encoder, end = shared_encoder(tokenizer.value, lexicon, special=False), np.array([end_id], np.uint32).tobytes()
         packer = Packer(length, opened, least, TaskContext.get().partitionId() << 33)
-        for batch in sliced(batches, "text", 1 << 22):
-            for document, ids in zip(batch.column("id").to_pylist(), words.texts(batch.column("text")), strict=True):
-                packer.add(document, ids + end)
+        for batch in sliced(batches, "text", TOGETHER):
+            ids, offsets = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            ids, offsets = ids.astype(np.uint32).tobytes(), (4 * offsets).tolist()
+            for document, a, b in zip(batch.column("id").to_pylist(), offsets, offsets[1:], strict=False):
+                packer.add(document, ids[a:b] + end)
             yield packer.taken()
         packer.finish()
         yield packer.taken()
@@ -179,17 +114,18 @@ def pack(documents: DataFrame, tokenizer_json: str, end_id: int = 2, length: int
          least: int = 16, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece of a document in a sequence of at most ``length`` tokens.
 
-    ``tokenizer_json`` describes a tokenizer that drops white space.  A
-    document is its ids and then ``end_id``; a null or empty text is only
-    that.  Columns: the id, ``start`` (ids of the document before the piece),
-    ``length``, ``ids`` (32-bit integers, least byte first), ``doc_tokens``,
+    ``tokenizer_json`` describes a tokenizer of :mod:`paddock.llm.word_lexicon`;
+    names of its special tokens are ordinary text.  A document is its ids and
+    then ``end_id``; a null or empty text is only that.  Columns: the id,
+    ``start`` (ids of the document before the piece), ``length``, ``ids`` (32-bit integers, least byte first), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence.  Documents are cut only
     where they exceed a sequence or fill one up; room for fewer than
     ``least`` tokens is left empty instead.  Null and repeated ids are packed
     like others; further columns are ignored.
     """
     sent = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
-    return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(_pack(sent, end_id, length, opened, least),
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    lexicon = share_lexicon(texts, frequent_words(texts, sent), tokenizer_json)
+    return (texts.mapInArrow(_pack(sent, lexicon, end_id, length, opened, least),
                         "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
             .withColumnRenamed("id", id_column))

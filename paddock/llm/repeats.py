@@ -1,6 +1,6 @@
 """Removal of long passages that occur more than once, within or across documents.
 
-A passage is a string of ``length`` bytes.  Each byte covered by one that also
+A passage is a string of a given number of bytes.  Each byte covered by one that also
 starts anywhere else is removed.
 
 Strings that are equal have the same smallest hash among their short
@@ -11,8 +11,8 @@ found among the stretches that share this hash:
 1. Equal texts, and equal stretches, are counted and represented by one.
 2. Stretches that share the hash with different ones are written as rows of
    16-byte blocks, aligned to the place of the hash.  A suffix array of the
-   blocks brings together all block positions from which the next 24 blocks
-   agree, which any two equal strings imply.
+   blocks brings together all block positions from which as many blocks agree
+   as every string holds, which any two equal strings imply.
 3. The strings that begin up to 15 bytes before such a position are compared.
 
 Hashes of 64 bits stand for strings throughout.
@@ -32,7 +32,6 @@ from paddock.llm.texts import BYTE_KEYS, CHUNK, column_bytes, lists, mix, range_
 from paddock.session import shared_dir
 
 LENGTH, SHORT, BLOCK = 400, 64, 16
-SAME = (LENGTH - BLOCK + 1) // BLOCK  # whole aligned blocks in every string
 PLACE = np.uint64((1 << 22) - 1)
 
 # Different stretches with one hash that are compared in one task; beyond
@@ -42,52 +41,52 @@ TOGETHER = 20_000
 _STEPS = np.random.default_rng(31).integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _gram_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of SHORT and of LENGTH bytes, by doubling."""
+def _gram_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all strings of SHORT and of ``length`` bytes, by doubling."""
     level, size, kept = BYTE_KEYS[data], 1, {}
     while True:
-        if size in (16, SHORT, 128, 256):
+        if size & (length | SHORT):
             kept[size] = level
-        if 2 * size > LENGTH or len(level) <= size:
+        if 2 * size > length or len(level) <= size:
             break
         level = level[:-size] * _STEPS[size.bit_length()] + level[size:]
         size *= 2
-    n = max(0, len(data) - LENGTH + 1)
+    n = max(0, len(data) - length + 1)
     whole, at = np.zeros(n, np.uint64), 0
-    for size in (256, 128, 16):
-        if n:
+    for size in sorted(kept, reverse=True):
+        if n and size & length:
             whole = whole * _STEPS[0] + kept[size][at:at + n]
             at += size
     return mix(kept[SHORT]) if SHORT in kept else np.zeros(0, np.uint64), mix(whole)
 
 
-def _stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def _stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """First and last string of every stretch, the place of its hash, the hash, and a digest of its bytes.
 
     ``ends`` gives for each byte where its document ends.
     """
-    n = len(data) - LENGTH + 1
+    n = len(data) - length + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    short, _ = _gram_hashes(data)
-    least, width, span = (short & ~PLACE) | np.arange(len(short), dtype=np.uint64), 1, LENGTH - SHORT + 1
+    short, _ = _gram_hashes(data, length)
+    least, width, span = (short & ~PLACE) | np.arange(len(short), dtype=np.uint64), 1, length - SHORT + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[:n], least[span - width:span - width + n])
-    own = np.flatnonzero(ends[:n] - np.arange(n) >= LENGTH)
+    own = np.flatnonzero(ends[:n] - np.arange(n) >= length)
     place = (least[own] & PLACE).astype(np.int64)
     if not len(own):
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     cut = np.flatnonzero(place[1:] != place[:-1]) + 1
     first, last = own[np.r_[0, cut]], own[np.r_[cut, len(own)] - 1]
     place = place[np.r_[0, cut]]
-    digest = range_hashes(BYTE_KEYS[data], first, last + LENGTH)
+    digest = range_hashes(BYTE_KEYS[data], first, last + length)
     digest = mix(digest + (place - first).astype(np.uint64) * _STEPS[1] + (last - first).astype(np.uint64) * _STEPS[2])
     return first, last, place, short[place], digest
 
 
-def _pieces(offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+def _pieces(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int]]:
     """Bytes handled together: (first byte, last, first text, last).  Long texts come in overlapping pieces."""
     text, n = 0, len(offsets) - 1
     while text < n:
@@ -96,7 +95,7 @@ def _pieces(offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         high = int(offsets[after])
         while high - low > CHUNK:
             yield low, low + CHUNK, text, after
-            low += CHUNK - LENGTH + 1
+            low += CHUNK - length + 1
         yield low, high, text, after
         text = after
 
@@ -104,14 +103,14 @@ def _pieces(offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
 _STRETCH = "value:long,digest:long,first:long,left:int,strings:int,copies:int"
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Per text its stretches, each content once, and the ranges of strings that repeat within the text."""
     for batch in sliced(batches, "text", 4 * CHUNK):
         data, offsets = column_bytes(batch.column("text"))
         found = []
-        for low, high, a, b in _pieces(offsets):
+        for low, high, a, b in _pieces(offsets, length):
             owner = np.repeat(np.arange(a, b), np.diff(np.clip(offsets[a:b + 1], low, high)))
-            first, last, place, value, digest = _stretches(data[low:high], offsets[owner + 1] - low)
+            first, last, place, value, digest = _stretches(data[low:high], offsets[owner + 1] - low, length)
             text = owner[first] if len(first) else first
             found.append((text, first + low - offsets[text], last - first + 1, place - first, value, digest))
         text, first, strings, left, value, digest = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -134,23 +133,24 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "sha", "own", "stretches"])
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches that are listed for each text."""
     for batch in sliced(batches, "text", 1 << 21):
         data, offsets = column_bytes(batch.column("text"))
         counts = batch.column("listed").value_lengths().to_numpy()
         flat = batch.column("listed").flatten()
         start = np.repeat(offsets[:-1], counts) + flat.field("first").to_numpy()
-        end = start + flat.field("strings").to_numpy() + LENGTH - 1
+        end = start + flat.field("strings").to_numpy() + length - 1
         found = [data[a:b].tobytes() for a, b in zip(start, end, strict=True)]
         names = ["value", "digest", "left", "strings", "copies", "large"]
         yield pa.RecordBatch.from_arrays([*(flat.field(c) for c in names), pa.array(found, pa.binary())], [*names, "bytes"])
 
 
-def _repeated(left: np.ndarray, strings: np.ndarray, copies: np.ndarray, parts: list[bytes]) -> np.ndarray:
+def _repeated(left: np.ndarray, strings: np.ndarray, copies: np.ndarray, parts: list[bytes],
+              length: int) -> np.ndarray:
     """For each string of some stretches, in a row, whether it occurs again among them."""
     data = np.frombuffer(b"".join(parts), np.uint8)
-    sizes = strings + LENGTH - 1
+    sizes = strings + length - 1
     begin = np.cumsum(sizes) - sizes
     shift = left % BLOCK
     blocks = (sizes - shift) // BLOCK
@@ -169,7 +169,7 @@ def _repeated(left: np.ndarray, strings: np.ndarray, copies: np.ndarray, parts:
     symbols[:-1][~is_block] = np.arange(1, len(parts) + 1)
     order = suffix_array(symbols)
     near = np.arange(len(order) - 1)
-    for k in range(SAME):
+    for k in range((length - BLOCK + 1) // BLOCK):  # whole aligned blocks in every string
         a, b = order[near] + k, order[near + 1] + k
         inside = np.maximum(a, b) < len(symbols)
         near = near[inside][symbols[a[inside]] == symbols[b[inside]]]
@@ -185,7 +185,7 @@ def _repeated(left: np.ndarray, strings: np.ndarray, copies: np.ndarray, parts:
     own = which[at][:, None] + np.zeros(BLOCK, np.int64)
     valid = (string >= 0) & (string < strings[own]) & (string + np.arange(BLOCK) <= left[own])
     string, own, group = string[valid], own[valid], np.broadcast_to(group[:, None], valid.shape)[valid]
-    _, whole = _gram_hashes(data)
+    _, whole = _gram_hashes(data, length)
     key = mix(whole[begin[own] + string] + group.astype(np.uint64) * _STEPS[4])
     _, which_key, count = np.unique(key, return_inverse=True, return_counts=True)
     again = count[which_key] > 1
@@ -206,7 +206,7 @@ def _ranges(strings: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndar
     return own, a - (ends - strings)[own], b - (ends - strings)[own]
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated strings of the stretches of a partition that is sorted by hash."""
     rows: list[tuple] = []
     size = 0
@@ -214,7 +214,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def result() -> pa.RecordBatch:
         value, digest, left, strings, copies, parts = zip(*rows, strict=True)
         strings = np.array(strings, np.int64)
-        own, a, b = _ranges(strings, _repeated(np.array(left, np.int64), strings, np.array(copies), list(parts)))
+        own, a, b = _ranges(strings, _repeated(np.array(left, np.int64), strings, np.array(copies), list(parts), length))
         return pa.RecordBatch.from_arrays(
             [pa.array(np.array(value, np.int64)[own]), pa.array(np.array(digest, np.int64)[own]), pa.array(a), pa.array(b)],
             ["value", "digest", "a", "b"])
@@ -231,26 +231,26 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Hashes of all strings of each stretch."""
     for batch in batches:
-        hashes = [_gram_hashes(np.frombuffer(x.as_py(), np.uint8))[1].view(np.int64) for x in batch.column("bytes")]
+        hashes = [_gram_hashes(np.frombuffer(x.as_py(), np.uint8), length)[1].view(np.int64) for x in batch.column("bytes")]
         ends = np.r_[0, np.cumsum([len(h) for h in hashes])]
         yield pa.RecordBatch.from_arrays(
             [batch.column("value"), batch.column("digest"), batch.column("copies"),
              lists(np.concatenate([*hashes, np.zeros(0, np.int64)]), ends)], ["value", "digest", "copies", "hashes"])
 
 
-def _counted(stretches: DataFrame) -> DataFrame:
+def _counted(stretches: DataFrame, length: int) -> DataFrame:
     """What ``_compared`` finds, by counting every string across tasks."""
-    each = (stretches.mapInArrow(_strings, "value long, digest long, copies int, hashes array<long>")
+    each = (stretches.mapInArrow(lambda b: _strings(b, length), "value long, digest long, copies int, hashes array<long>")
             .select("value", "digest", "copies", F.posexplode("hashes").alias("a", "hash")))
     again = each.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1")
     return (each.join(again, "hash").select("value", "digest", F.col("a").cast("long").alias("a"),
                                             (F.col("a") + 1).cast("long").alias("b")))
 
 
-def _cut(id_names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(id_names: list[str], length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "_text"):
             texts = batch.column("_text").to_pylist()
@@ -258,10 +258,10 @@ def _cut(id_names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for text, whole, *ranges in zip(texts, *(batch.column(c).to_pylist() for c in ("_whole", "_own", "_ranges")),
                                             strict=True):
                 data = (text or "").encode()
-                spans: list[list[int]] = [[0, len(data)]] if whole and len(data) >= LENGTH else []
+                spans: list[list[int]] = [[0, len(data)]] if whole and len(data) >= length else []
                 if not whole:
                     for r in sorted(((r["a"], r["b"]) for some in ranges for r in some or ())):
-                        end = r[1] + LENGTH - 1
+                        end = r[1] + length - 1
                         if spans and r[0] <= spans[-1][1]:
                             spans[-1][1] = max(end, spans[-1][1])
                         else:
@@ -281,9 +281,10 @@ def _cut(id_names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   together: int = TOGETHER) -> DataFrame:
-    """All rows and columns, with what is left of each text.
+                   length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
+    """All rows and columns, with what is left of each text without strings of ``length`` bytes that occur again.
 
+    ``length`` is 128 at least.
     Adds ``n_bytes`` of the text as UTF-8, ``n_removed``, ``n_spans`` (removed
     runs) and ``kept``, the remaining bytes joined; a cut can part a character.
     Columns already named so are replaced.  Null counts as an empty text.  Rows
@@ -297,7 +298,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
              .where("id is not null"))
     kind = documents.schema[id_column].dataType.simpleString()
     profiles = texts.withColumn("sha", F.sha2("text", 256)).mapInArrow(
-        _profiles, f"id {kind}, sha string, own array<struct<a:long,b:long>>, stretches array<struct<{_STRETCH}>>"
+        lambda b: _profiles(b, length), f"id {kind}, sha string, own array<struct<a:long,b:long>>, stretches array<struct<{_STRETCH}>>"
     ).checkpoint()
     if not profiles.groupBy("id").count().where("count > 1").isEmpty():
         texts, profiles = texts.dropDuplicates(["id"]), profiles.dropDuplicates(["id"]).checkpoint()
@@ -316,16 +317,16 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     listed = content.where("kinds > 1").groupBy("at.id").agg(F.collect_list(F.struct(
         "value", "digest", "at.first", "at.left", "at.strings", "copies", "large")).alias("listed"))
     parts = texts.join(listed, "id").mapInArrow(
-        _contents, "value long, digest long, left int, strings int, copies int, large boolean, bytes binary")
+        lambda b: _contents(b, length), "value long, digest long, left int, strings int, copies int, large boolean, bytes binary")
     if content.where("large").isEmpty():
         found = parts
     else:
         parts = parts.checkpoint()
         found = parts.where("not large")
     repeated = (found.drop("large").repartition("value").sortWithinPartitions("value")
-                .mapInArrow(_compared, "value long, digest long, a long, b long"))
+                .mapInArrow(lambda b: _compared(b, length), "value long, digest long, a long, b long"))
     if found is not parts:
-        repeated = repeated.unionByName(_counted(parts.where("large")))
+        repeated = repeated.unionByName(_counted(parts.where("large"), length))
     repeated = repeated.unionByName(content.where("kinds = 1").select(
         "value", "digest", F.lit(0).cast("long").alias("a"), F.col("at.strings").cast("long").alias("b")))
 
@@ -336,6 +337,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
              .join(same.select("sha", (F.col("texts") > 1).alias("_whole")), "sha").drop("sha")
              .join(ranges, "id", "left").withColumnRenamed("id", "_id"))
     rest = documents.drop("n_bytes", "n_removed", "n_spans", "kept")
+    keep = rest.columns
     schema = with_fields(rest.schema, n_bytes="long", n_removed="long", n_spans="long", kept="binary")
     return (rest.withColumn("_text", F.col(text_column)).join(marks, F.col(id_column) == F.col("_id"), "left")
-            .mapInArrow(_cut(rest.columns), schema))
+            .mapInArrow(_cut(keep, length), schema))
