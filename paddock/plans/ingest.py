@@ -18,8 +18,9 @@ from paddock.functions.scalars import load_timestamp, parse_utc_iso, parse_windo
 from paddock.operators.nested import flatten_session_results as _flatten
 from paddock.operators.nested import result_headers, stage_results
 from paddock.operators.versioning import LOADDATE, unseen_rows
-from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document, staged_result
+from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document
 from paddock.session import run_dir, shared_dir, use_utc
+from paddock.sources.content_index import possible_equals
 from paddock.sources.files import append_history, compact_to_parquet, spread, table
 from paddock.sources.json_docs import accepted_documents, parse_json_arrays, rejected
 
@@ -39,11 +40,6 @@ def _staged_part() -> T.StructType:
     return T.StructType([doc["subsession_id"], T.StructField("session_results", phases)])
 
 
-def _text_fields() -> list[str]:
-    """Staged columns that documents hold as text."""
-    return [f.name for f in staged_result() if isinstance(f.dataType, T.StringType)]
-
-
 def parse_result_files(files: DataFrame) -> DataFrame:
     """Every element of every landed file with its parse outcome.
 
@@ -53,8 +49,7 @@ def parse_result_files(files: DataFrame) -> DataFrame:
     and entrants) all have the declared JSON types; a wrongly typed header
     field only nulls that field.
     """
-    return parse_json_arrays(files, result_document(), "subsession_id", strict=_staged_part(),
-                             text_fields=_text_fields())
+    return parse_json_arrays(files, result_document(), "subsession_id", strict=_staged_part())
 
 
 def accepted_docs(parsed: DataFrame) -> DataFrame:
@@ -98,14 +93,19 @@ def _staged_once(stage: DataFrame) -> DataFrame:
     return stage.checkpoint()
 
 
-def version_results(files: DataFrame, history: DataFrame, load_ts=None) -> DataFrame:
+def version_results(files: DataFrame, history: DataFrame, load_ts=None, index: DataFrame | None = None) -> DataFrame:
     """Staged rows of a batch of landed files that the history has never seen, stamped with one load time.
 
     Equal rows share their session, so only history within the batch's range
     of session ids is read.  Ids grow with time: on a history written load by
-    load, the range skips the files of older sessions.
+    load, the range skips the files of older sessions.  With the history's
+    ``index`` (:mod:`paddock.sources.content_index`), only sessions that hold
+    a row of the batch already are read.
     """
     stage = _staged_once(staged_results(files))
+    if index is not None:
+        known = possible_equals(stage, history.select(*STAGED_RESULT_COLUMNS), index)
+        return unseen_rows(stage, known, STAGED_RESULT_COLUMNS).withColumn(LOADDATE, load_timestamp(load_ts))
     lowest, highest = stage.agg(F.min("subsession_id"), F.max("subsession_id")).first()
     in_range = history.where(F.col("subsession_id").between(F.lit(lowest), F.lit(highest)))
     fresh = unseen_rows(stage, in_range.select(*STAGED_RESULT_COLUMNS), STAGED_RESULT_COLUMNS)

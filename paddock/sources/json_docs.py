@@ -14,13 +14,12 @@ instead of failing the job or silently dropping the whole file:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
@@ -29,8 +28,38 @@ def _with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
+def _text_names(kind: T.DataType) -> set[str]:
+    """Names of all text fields, at any depth."""
+    if isinstance(kind, T.ArrayType):
+        return _text_names(kind.elementType)
+    if isinstance(kind, T.StructType):
+        own = {f.name for f in kind if isinstance(f.dataType, T.StringType)}
+        return own.union(*(_text_names(f.dataType) for f in kind))
+    return set()
+
+
+def _text_as_variant(kind: T.DataType) -> T.DataType:
+    """The type with every text read as whatever JSON holds there."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_text_as_variant(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _text_as_variant(f.dataType)) for f in kind])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _holds_no_text(value: Column, kind: T.DataType) -> Column:
+    """Whether a value parsed with :func:`_text_as_variant` has something else than text or null where text is declared."""
+    if isinstance(kind, T.ArrayType):
+        return F.exists(value, lambda x: _holds_no_text(x, kind.elementType)) if _text_names(kind) else F.lit(False)
+    if isinstance(kind, T.StructType):
+        parts = [_holds_no_text(value.getField(f.name), f.dataType) for f in kind if _text_names(f.dataType)
+                 or isinstance(f.dataType, T.StringType)]
+        return reduce(Column.__or__, parts, F.lit(False))
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+
+
 def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, body_col: str = "body",
-                      strict: T.StructType | None = None, text_fields: Sequence[str] = ()) -> DataFrame:
+                      strict: T.StructType | None = None) -> DataFrame:
     """One row per array element of every file, with its parse outcome.
 
     Keeps every input column except the body, and adds ``element_index``
@@ -38,10 +67,9 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
     element as landed) and ``doc`` (the element parsed with ``schema``).  An element is accepted when it is an
     object with a non-null ``key_field`` whose fields parse with their
     declared types.  With ``strict`` given, only the fields of ``strict`` must
-    parse: an element failing elsewhere is parsed again on ``strict`` alone
-    and, if that succeeds, accepted with the failing fields null.  ``text_fields``
-    must hold text or null wherever they occur in an element.  Files
-    holding ``[]`` give no rows.
+    parse, and its text fields must hold text or null: an element failing
+    elsewhere is parsed again on ``strict`` alone and, if that succeeds,
+    accepted with the failing fields null.  Files holding ``[]`` give no rows.
     """
     keep = [c for c in files.columns if c != body_col]
     # In brackets of its own, a body that goes on after its array doesn't parse, or gives more than one.
@@ -65,9 +93,11 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
         # Only elements that failed the full parse are parsed again.
         fields_ok = F.when(fields_ok, F.lit(True)).otherwise(
             F.from_json("_text", _with_corrupt_field(strict), _PARSE_OPTIONS).getField(CORRUPT).isNull())
-    if text_fields:
-        # Spark reads a number into a text field as its digits.
-        fields_ok = fields_ok & ~F.col("_text").rlike(rf'"(?:{"|".join(text_fields)})"\s*:\s*[^"n\s]')
+        # Spark reads a number into a text field as its digits.  Only elements that hold something else than text
+        # under such a name, which may also be that of another field, are looked at again.
+        suspect = F.col("_text").rlike(rf'"(?:{"|".join(sorted(_text_names(strict)))})"\s*:\s*[^"n\s]')
+        whole = F.from_json("_text", _text_as_variant(strict))
+        fields_ok = fields_ok & F.when(suspect, ~_holds_no_text(whole, strict)).otherwise(True)
     accepted = (~F.col("_bad_file") & F.col("doc").isNotNull() & F.col(f"doc.{key_field}").isNotNull()
                 & fields_ok)
     return parsed.select(

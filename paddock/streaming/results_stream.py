@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.plans.ingest import version_results
 from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema
+from paddock.sources.content_index import extend_index
 from paddock.sources.files import exists, spread
 
 FILE_SCHEMA = "file_name string, landed_at timestamp, body string"
@@ -70,11 +71,13 @@ def appended_history(spark: SparkSession, path: str, exclude_batch: int | None =
 
 def version_stream(files: DataFrame, history_path: str, checkpoint: str,
                    base_history: DataFrame | None = None, available_now: bool = True,
-                   load_ts=None) -> StreamingQuery:
+                   load_ts=None, index_path: str | None = None) -> StreamingQuery:
     """Start versioning a stream of landed files into ``history_path``.
 
     ``base_history`` is history written before the stream existed; rows in it
-    or in earlier micro-batches are never appended again.
+    or in earlier micro-batches are never appended again.  With ``index_path``,
+    both are indexed there, and a micro-batch reads of them only sessions that
+    may hold its rows already; ``base_history`` must be read from files then.
     """
     spark = files.sparkSession
 
@@ -82,7 +85,12 @@ def version_stream(files: DataFrame, history_path: str, checkpoint: str,
         seen = appended_history(spark, history_path, exclude_batch=batch_id)
         if base_history is not None:
             seen = base_history.select(*history_schema().fieldNames()).unionByName(seen)
-        fresh = version_results(spread(batch), seen.select(*STAGED_RESULT_COLUMNS, "loaddate"), load_ts)
+        index = None
+        if index_path:
+            written = [spark.read.parquet(history_path)] if exists(spark, os.path.join(history_path, "batch=*")) else []
+            for history in [base_history, *written] if base_history is not None else written:
+                index = extend_index(history, index_path)
+        fresh = version_results(spread(batch), seen.select(*STAGED_RESULT_COLUMNS, "loaddate"), load_ts, index)
         fresh.write.mode("overwrite").parquet(os.path.join(history_path, f"batch={batch_id}"))
 
     writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -239,6 +239,9 @@ def test_what_counts_as_a_result_document(spark):
         "text element": ('["{\\"subsession_id\\": 1}", {"subsession_id": 2}]', [2], [0]),
         "unstaged field": (entrant % ('"simsession_subtype": "x",', '"division": "y"'), [5], []),
         "staged text field": (entrant % ("", '"display_name": 12'), [], [0]),
+        "number under a staged name elsewhere": ('[{"subsession_id": 5, "car_name": {"x": 1}, "club_name": 3, "session_results": '
+                                                 '[{"results": [{"cust_id": 3, "driver_results": [{"display_name": 7}]}]}]}]', [5], []),
+        "object under a staged name": (entrant % ('"simsession_name": {"a": 1},', '"club_name": "b"'), [], [0]),
         "null text field": (entrant % ("", '"display_name": null'), [5], []),
     }
     files = spark.createDataFrame([(name, utc(2024, 1, 1), body) for name, (body, *_) in bodies.items()],
