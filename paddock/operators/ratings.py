@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalars import default_rating, parse_utc_iso, rating_bucket
 from paddock.operators.ranking import number_within_groups, top_per_group
+from paddock.operators.versioning import MAX_BROADCAST_DIGESTS, bounded_broadcast
 from paddock.schemas import LICENSE_CATEGORIES
 
 SEASON_GROUP = ("license_category", "season_year", "season_quarter")
@@ -82,12 +83,34 @@ def newest_ratings(rows: DataFrame) -> DataFrame:
     return top_per_group(rows, ["cust_id", "license_category"], order)
 
 
-def advance_newest_ratings(previous: DataFrame, appended: DataFrame, sessions: DataFrame) -> DataFrame:
+def changed_sessions(previous: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Ids of sessions that are new or have another category or end time than before."""
+    fields = ("license_category", "license_category_id", "end_time")
+    before = previous.select(F.col("subsession_id").alias("_id"), F.struct(*fields).alias("_before"))
+    return (sessions.join(before, F.col("subsession_id") == F.col("_id"), "left")
+            .where(~F.struct(*fields).eqNullSafe(F.col("_before"))).select("subsession_id"))
+
+
+def advance_newest_ratings(previous: DataFrame, appended: DataFrame, sessions: DataFrame,
+                           changed: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
     """Newest ratings after a load, from the previous newest ratings and the rows the load appended.
 
-    Exact as long as the sessions of earlier rows keep their category and end time.
+    Without ``changed`` it is exact as long as the sessions of earlier rows
+    keep their category and end time.  With the ids of ``changed`` sessions
+    and the whole ``history`` it is always exact: rows of these sessions are
+    compared anew, and where one of them was a driver's newest, so are all
+    rows of that driver.
     """
-    return newest_ratings(previous.select(*RATING_COLUMNS_KEPT).unionByName(rating_rows(appended, sessions)))
+    rows = appended
+    previous = previous.select(*RATING_COLUMNS_KEPT)
+    if changed is not None:
+        changed = bounded_broadcast(changed.distinct(), MAX_BROADCAST_DIGESTS)
+        stale = previous.join(changed, "subsession_id", "left_semi").select("cust_id").distinct()
+        stale = bounded_broadcast(stale, MAX_BROADCAST_DIGESTS)
+        previous = previous.join(changed, "subsession_id", "left_anti").select(*RATING_COLUMNS_KEPT)
+        for key, ids in (("subsession_id", changed), ("cust_id", stale)):
+            rows = rows.unionByName(history.join(ids, key, "left_semi").select(*appended.columns))
+    return newest_ratings(previous.unionByName(rating_rows(rows, sessions)))
 
 
 def rating_output(newest: DataFrame) -> DataFrame:

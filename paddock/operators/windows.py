@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import (
@@ -74,6 +74,30 @@ def extraction_windows(runs: DataFrame) -> DataFrame:
     return with_api_bounds(windows).select(*WINDOW_COLUMNS)
 
 
+def _searched(windows: DataFrame) -> DataFrame:
+    """``_begin`` and ``_end`` of each window: the minute-precision API texts read back as UTC."""
+    api_format = F.lit("yyyy-MM-dd'T'HH:mmX")
+    return windows.withColumns({"_begin": F.try_to_timestamp("api_begin", api_format),
+                                "_end": F.try_to_timestamp("api_end", api_format)}).where("_begin < _end")
+
+
+def window_gaps(windows: DataFrame) -> DataFrame:
+    """Longest time ranges between the first and the last window that no window covers.
+
+    A gap lies before a window that begins after all earlier ones have ended.
+    Windows are compared within the UTC day in which they begin; from earlier
+    days only the latest end counts, which one row a day carries over.
+    """
+    ranges = _searched(windows).select("_begin", "_end").distinct().withColumn("_day", F.to_date("_begin"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (ranges.groupBy("_day").agg(F.max("_end").alias("_last"))
+            .select("_day", F.max("_last").over(before).alias("_carried")))
+    earlier = Window.partitionBy("_day").orderBy("_begin", "_end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest("_carried", F.max("_end").over(earlier))
+    return (ranges.join(days, "_day").withColumn("gap_start", covered).where("gap_start < _begin")
+            .select("gap_start", F.col("_begin").alias("gap_end")))
+
+
 def sessions_in_windows(windows: DataFrame, sessions: DataFrame, time_col: str = "end_time") -> DataFrame:
     """Pairs of window and session whose ``time_col`` lies in the window's API bounds.
 
@@ -83,14 +107,11 @@ def sessions_in_windows(windows: DataFrame, sessions: DataFrame, time_col: str =
     meet on the hour before the exact bound check.  A session therefore meets
     only the few windows around its own hour, never the whole window table.
     """
-    bounds = windows.select(
-        "run_id", "window_start",
-        F.try_to_timestamp("api_begin", F.lit("yyyy-MM-dd'T'HH:mmX")).alias("_begin"),
-        F.try_to_timestamp("api_end", F.lit("yyyy-MM-dd'T'HH:mmX")).alias("_end"))
+    bounds = _searched(windows).select("run_id", "window_start", "_begin", "_end")
     first_hour = hour_of(F.col("_begin"))
     last_hour = hour_of(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("_end")))
     n = whole_hours(first_hour, last_hour)
-    hours = bounds.where(F.col("_begin") < F.col("_end")).withColumn(
+    hours = bounds.withColumn(
         "_hour", F.explode(F.sequence(F.lit(0), n)))
     hours = hours.withColumn("_hour", shift_hours(first_hour, F.col("_hour")))
     timed = sessions.where(F.col(time_col).isNotNull()).select(

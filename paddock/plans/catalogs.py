@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,9 @@ from paddock.operators.ranking import top_per_group
 from paddock.operators.versioning import LOADDATE, replay_loads, unseen_rows as _unseen
 from paddock.schemas import car, season, schedule, season_document, track
 from paddock.session import run_dir, shared_dir, use_utc
-from paddock.sources.files import append_history, read_history, read_json_landing, spread, table, write_json_landing
+from paddock.sources.files import (
+    append_history, exists, read_history, read_json_landing, spread, table, write_json_landing,
+)
 
 FETCHED = "fetched_at"
 
@@ -43,22 +45,31 @@ def catalog_history(loads: DataFrame, schema: T.StructType) -> DataFrame:
 def extend_history(rows: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     """Append downloads to the stored history at ``path`` and return the whole history.
 
-    ``rows`` hold the declared columns and their fetch time.  Downloads of days
-    before the newest stored load count as applied.  Those of its own day are
-    compared again, so a repeated or interrupted run adds nothing twice.
+    ``rows`` hold the declared columns and their fetch time.  A record beside
+    the history tells how many rows of each day have been applied.  Days with
+    others, however late they come, are compared with the whole history; a
+    repeated or interrupted run adds nothing twice.  A row that comes late
+    but was stored from a later download keeps the date of that one.
     """
     spark, cols = rows.sparkSession, [f.name for f in schema.fields]
     stored = read_history(spark, path, T.StructType([*schema.fields, T.StructField(LOADDATE, T.TimestampType())]))
-    newest = stored.agg(F.to_date(F.max(LOADDATE))).first()[0]
-    if newest is None:
-        fresh = replay_loads(rows, FETCHED, cols)
-    else:
-        later = replay_loads(rows.where(F.to_date(FETCHED) >= F.lit(newest)), FETCHED, cols)
-        fresh = _unseen(later, stored, cols, keep=[LOADDATE])
-    append_history(fresh, path)
+    record = f"{path}_applied"
+    days = rows.groupBy(F.to_date(FETCHED).alias("day")).agg(F.count("*").alias("rows"))
+    applied = read_history(spark, record, "day date, rows bigint")
+    todo = days.join(applied, ["day", "rows"], "left_anti").checkpoint()
+    if not todo.isEmpty():
+        due = rows.join(F.broadcast(todo.select("day")), F.to_date(FETCHED) == F.col("day"), "left_semi")
+        fresh = replay_loads(due, FETCHED, cols)
+        append_history(_unseen(fresh, stored, cols, keep=[LOADDATE]) if exists(spark, path) else fresh, path)
+        append_history(todo.coalesce(1), record)
     return read_history(spark, path, stored.schema)
 
 
+def _extended(spark: SparkSession, rows: DataFrame, schema: T.StructType, name: str, target: str | None) -> DataFrame:
+    shared_dir(spark)
+    return extend_history(_conformed(rows, schema), schema, target or os.path.join(run_dir(spark, name), name))
+
+
 def newest_download_unseen(loads: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows of the newest download day that appear in no earlier download."""
     rows = _conformed(loads, schema).withColumn("_day", F.to_date(FETCHED))
@@ -123,40 +134,57 @@ def forecast_points_of(pairs: DataFrame, responses: DataFrame) -> tuple[DataFram
 
 # Jobs over the source tables.
 
-def cars_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versioned car catalog replayed from every daily download."""
+def cars_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Append new and changed cars of all downloads to the history at ``target``, and return the history."""
     use_utc(spark)
-    return catalog_history(table(spark, source_dir, "car_loads"), car())
+    return _extended(spark, table(spark, source_dir, "car_loads"), car(), "cars_history", target)
 
 
-def tracks_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versioned track catalog replayed from every daily download."""
+def tracks_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Append new and changed tracks of all downloads to the history at ``target``, and return the history."""
     use_utc(spark)
-    return catalog_history(table(spark, source_dir, "track_loads"), track())
+    return _extended(spark, table(spark, source_dir, "track_loads"), track(), "tracks_history", target)
 
 
-def season_history_of(parsed: DataFrame) -> DataFrame:
-    """Season-header history replayed from parsed season documents."""
+def seasons_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Append new and changed season headers (documents without schedules) to the history at ``target``."""
+    use_utc(spark)
+    shared_dir(spark)
+    parsed = season_docs(spread(table(spark, source_dir, "season_docs")))
     headers, _ = split_seasons(parsed, keep=(FETCHED,))
-    return replay_loads(headers, FETCHED, [f.name for f in season().fields])
-
+    return _extended(spark, headers.checkpoint(), season(), "seasons_history", target)
 
-def schedule_history_of(schedules: DataFrame) -> DataFrame:
-    """Schedule history replayed from keyed schedule rows."""
-    extended = T.StructType(list(schedule().fields) + [T.StructField(FETCHED, T.TimestampType())])
-    return replay_loads(conform(schedules, extended), FETCHED, [f.name for f in schedule().fields])
 
-
-def seasons_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versioned season headers (documents without their schedules)."""
+def schedules_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Append new and changed weekly schedules, keyed by season and week, to the history at ``target``."""
     use_utc(spark)
-    return season_history_of(season_docs(spread(table(spark, source_dir, "season_docs"))))
+    shared_dir(spark)
+    schedules = keyed_schedules(spread(table(spark, source_dir, "season_docs")))
+    return _extended(spark, schedules.checkpoint(), schedule(), "schedules_history", target)
 
 
-def schedules_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versioned weekly schedules keyed by season and week."""
+def value_changes(history: DataFrame, item: str) -> DataFrame:
+    """Per item and load but its first: the columns whose set of values differs from the item's load before.
+
+    Nulls are values, arrays and structs compare whole.  ``changed_columns`` is
+    sorted by name.
+    """
+    columns = sorted(c for c in history.columns if c not in (item, LOADDATE))
+    # A struct around the value keeps nulls in the set.
+    sets = (history.groupBy(item, LOADDATE)
+            .agg(F.struct(*(F.sort_array(F.collect_set(F.struct(F.col(f"`{c}`")))).alias(c) for c in columns)).alias("now")))
+    before = F.lag("now").over(Window.partitionBy(item).orderBy(LOADDATE))
+    changed = F.array(*(F.when(F.col("now")[c] != F.col("before")[c], F.lit(c)) for c in columns))
+    return (sets.withColumn("before", before).where("before is not null")
+            .select(F.col(item).alias("item_id"), LOADDATE, F.array_compact(changed).alias("changed_columns")))
+
+
+def catalog_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of each car and track changed with which load, against the version before."""
     use_utc(spark)
-    return schedule_history_of(keyed_schedules(spread(table(spark, source_dir, "season_docs"))))
+    changes = [value_changes(catalog_history(table(spark, source_dir, f"{name}_loads"), schema), f"{name}_id")
+               .select(F.lit(name).alias("catalog"), "*") for name, schema in (("car", car()), ("track", track()))]
+    return changes[0].unionByName(changes[1])
 
 
 def unseen_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from paddock.operators.nested import explode_entries, tag_children
 from paddock.operators.ranking import top_per_group
 from paddock.operators.ratings import sessions_view
 from paddock.operators.windows import extraction_windows as _windows
-from paddock.operators.windows import sessions_in_windows
+from paddock.operators.windows import sessions_in_windows, window_gaps
 from paddock.plans.ingest import parse_result_files, version_results
 from paddock.schemas import event_entry, lap_entry, search_hit
 from paddock.session import run_dir, shared_dir, use_utc
@@ -59,13 +59,12 @@ def newest_documents(files: DataFrame, sessions: DataFrame | None = None) -> Dat
     """The newest accepted landing of every result document (of ``sessions``), unchanged, as a file of its own.
 
     ``file_name``, ``landed_at`` and ``body`` are those of a landed result
-    file, so the versioning jobs read these rows as they read any other.
+    file, so the versioning jobs read these rows as they read any other.  With
+    ``sessions``, documents of others are passed over before they are parsed.
     """
-    docs = (parse_result_files(files).where("accepted")
+    docs = (parse_result_files(files, sessions).where("accepted")
             .select(F.col("doc.subsession_id").alias("subsession_id"), "file_name", "landed_at", "element_index",
                     F.concat(F.lit("["), "text", F.lit("]")).alias("body")))
-    if sessions is not None:
-        docs = docs.join(sessions.select("subsession_id").distinct(), "subsession_id", "left_semi")
     newest = top_per_group(docs, ["subsession_id"], [F.col("landed_at").desc(), F.col("file_name").desc(),
                                                      F.col("element_index").desc()])
     return newest.drop("element_index")
@@ -173,6 +172,12 @@ def extraction_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _windows(table(spark, source_dir, "extraction_runs"))
 
 
+def extraction_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time ranges that no extraction run has searched, for a backfill to cover."""
+    use_utc(spark)
+    return window_gaps(_windows(table(spark, source_dir, "extraction_runs")))
+
+
 def window_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions that finished inside each window's minute-precision bounds."""
     use_utc(spark)

@@ -40,16 +40,17 @@ def _staged_part() -> T.StructType:
     return T.StructType([doc["subsession_id"], T.StructField("session_results", phases)])
 
 
-def parse_result_files(files: DataFrame) -> DataFrame:
+def parse_result_files(files: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
     """Every element of every landed file with its parse outcome.
 
     Columns: the file columns, ``element_index`` (null when the body is not a
     JSON array), ``accepted`` and ``doc``.  An element is accepted when it is
     an object with an integer ``subsession_id`` whose staged fields (phases
     and entrants) all have the declared JSON types; a wrongly typed header
-    field only nulls that field.
+    field only nulls that field.  With ``sessions``, only their documents are
+    parsed and returned.
     """
-    return parse_json_arrays(files, result_document(), "subsession_id", strict=_staged_part())
+    return parse_json_arrays(files, result_document(), "subsession_id", strict=_staged_part(), wanted=sessions)
 
 
 def accepted_docs(parsed: DataFrame) -> DataFrame:

@@ -148,9 +148,46 @@ def publish_table(df: DataFrame, root: str, sort_by: Sequence[str] = (), keep_pr
     return published
 
 
+def _pointer(spark: SparkSession, root: str) -> dict[str, str]:
+    path = os.path.join(root, CURRENT_POINTER)
+    return json.loads(spark.read.option("wholetext", True).text(path).first()[0]) if exists(spark, path) else {}
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the current version of a published table, if one was published."""
-    pointer = os.path.join(root, CURRENT_POINTER)
-    if not exists(spark, pointer):
-        return None
-    return json.loads(spark.read.option("wholetext", True).text(pointer).first()[0])["current"]
+    return _pointer(spark, root).get("current")
+
+
+class Publisher:
+    """Publishes tables under one folder and deletes the versions that it replaces.
+
+    Only versions that this publisher built itself are deleted: others may
+    belong to another job, and stay for a retention policy.  Whoever reads a
+    table must find its version for as long as it takes, so a table of which
+    long readers exist is published with ``keep_previous``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self.built: dict[str, list[str]] = {}
+
+    def publish(self, df: DataFrame, name: str, sort_by: Sequence[str] = (), keep_previous: bool = False) -> DataFrame:
+        """Publish a table's new version, then delete older ones but for the last if ``keep_previous``.
+
+        A build that fails deletes nothing and leaves the live version as it is.
+        """
+        published = publish_table(df, os.path.join(self.root, name), sort_by, keep_previous)
+        kept = set(self.versions(name).values())
+        mine = [*self.built.get(name, []), current_version(self.spark, os.path.join(self.root, name))]
+        for version in mine:
+            if version not in kept:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(version)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.built[name] = [version for version in mine if version in kept]
+        return published
+
+    def versions(self, name: str) -> dict[str, str]:
+        """Folders of a table's ``live`` version and, where one is kept, its ``previous`` one."""
+        pointer = _pointer(self.spark, os.path.join(self.root, name))
+        named = {"live": pointer.get("current"), "previous": pointer.get("previous")}
+        return {state: version for state, version in named.items() if version}

@@ -59,7 +59,7 @@ def _holds_no_text(value: Column, kind: T.DataType) -> Column:
 
 
 def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, body_col: str = "body",
-                      strict: T.StructType | None = None) -> DataFrame:
+                      strict: T.StructType | None = None, wanted: DataFrame | None = None) -> DataFrame:
     """One row per array element of every file, with its parse outcome.
 
     Keeps every input column except the body, and adds ``element_index``
@@ -69,7 +69,9 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
     declared types.  With ``strict`` given, only the fields of ``strict`` must
     parse, and its text fields must hold text or null: an element failing
     elsewhere is parsed again on ``strict`` alone and, if that succeeds,
-    accepted with the failing fields null.  Files holding ``[]`` give no rows.
+    accepted with the failing fields null.  With ``wanted``, a frame of keys in
+    a column named ``key_field``, each element's key is read first, and only
+    elements with such a key are parsed and returned.  Files holding ``[]`` give no rows.
     """
     keep = [c for c in files.columns if c != body_col]
     # In brackets of its own, a body that goes on after its array doesn't parse, or gives more than one.
@@ -87,6 +89,11 @@ def parse_json_arrays(files: DataFrame, schema: T.StructType, key_field: str, bo
         *keep, F.col("_elements").isNull().alias("_bad_file"),
         F.posexplode_outer("_elements").alias("element_index", "_text"),
     ).where(F.col("_bad_file") | F.col("element_index").isNotNull())
+    if wanted is not None:
+        keys = wanted.select(F.col(key_field).cast("long").alias("_key")).distinct()
+        # The text of a key that isn't a whole number may still look like one; parsing tells.
+        found = F.get_json_object("_text", f"$.{key_field}").try_cast("long")
+        elements = elements.withColumn("_key", found).join(keys, "_key", "left_semi").drop("_key")
     parsed = elements.withColumn("doc", F.from_json("_text", _with_corrupt_field(schema), _PARSE_OPTIONS))
     fields_ok = F.col(f"doc.{CORRUPT}").isNull()
     if strict is not None:

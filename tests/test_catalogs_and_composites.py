@@ -7,9 +7,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from paddock.operators.nested import extract_weather, forecast_options, weather_summaries
+from paddock.operators.nested import extract_weather, forecast_options, split_seasons, weather_summaries
 from paddock.operators.windows import extraction_windows as windows_of
 from paddock.plans import catalogs, extraction, ingest, refresh, results
+from paddock.schemas import schedule, season
 from paddock.sources.files import table
 from tests.conftest import data_dir
 
@@ -32,7 +33,7 @@ def _docs(spark, *downloads):
 def test_schedule_rows_keep_text_and_types(spark):
     docs = _docs(spark, (datetime(2024, 12, 20, 1, tzinfo=timezone.utc), "S1", [WEEK3, WEEK4]))
     schedules = catalogs.keyed_schedules(docs)
-    history = {r.race_week_num: r for r in catalogs.schedule_history_of(schedules).collect()}
+    history = {r.race_week_num: r for r in catalogs.catalog_history(schedules, schedule()).collect()}
     assert history[3].key_series_season_schedule == 845889818029227029
     assert history[3].car_restrictions == ['{"car_id":57,"max_pct_fuel_fill":90}']
     assert history[3].race_time_limit == '{"minutes":40}'
@@ -53,9 +54,9 @@ def test_season_downloads_version_by_day(spark):
                  (datetime(2024, 12, 22, 1, tzinfo=timezone.utc), "S1 renamed", [changed, WEEK4]),
                  (datetime(2024, 12, 28, 1, tzinfo=timezone.utc), "S1", [WEEK3, WEEK4]))
     parsed = catalogs.season_docs(docs)
-    seasons = catalogs.season_history_of(parsed).collect()
+    seasons = catalogs.catalog_history(split_seasons(parsed, keep=("fetched_at",))[0], season()).collect()
     assert sorted((r.season_name, r.loaddate.day) for r in seasons) == [("S1", 20), ("S1 renamed", 22)]
-    schedules = catalogs.schedule_history_of(catalogs.keyed_schedules(docs)).collect()
+    schedules = catalogs.catalog_history(catalogs.keyed_schedules(docs), schedule()).collect()
     assert sorted((r.race_week_num, r.race_time_limit, r.loaddate.day) for r in schedules) == [
         (3, '{"minutes":40}', 20), (3, '{"minutes":45}', 22), (4, "35", 20)]
 

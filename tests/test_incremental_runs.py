@@ -10,13 +10,15 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.operators import ratings
 from paddock.operators.windows import extraction_windows
 from paddock.plans.catalogs import catalog_history, extend_history, season_docs, season_rejects
 from paddock.plans.extraction import api_responses, extract, landed_results
 from paddock.plans.ingest import version_results
 from paddock.plans.refresh import hourly_results_refresh
 from paddock.schemas import history_schema
-from tests.conftest import data_dir
+from tests.conftest import data_dir, spark_rows
+from tests.test_golden_cases import history_rows
 
 
 # The API's answers below are made up for the tests.
@@ -80,6 +82,36 @@ def test_downloads_appended_in_turn_equal_the_replay(spark):
     assert stored.count() == 5
 
 
+def test_a_late_download_is_stored(spark):
+    schema = T.StructType([history_schema()[name] for name in ("cust_id", "display_name")])
+    rows = [(1, "a", 1), (2, "b", 3), (5, "only on day 2", 2), (2, "b", 2), (1, "a", 2), (5, "only on day 2", 2)]
+    loads = spark.createDataFrame([(i, n, datetime(2024, 12, d, 1, tzinfo=timezone.utc)) for i, n, d in rows],
+                                  "cust_id bigint, display_name string, fetched_at timestamp")
+    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "history")
+    assert extend_history(loads.where("dayofmonth(fetched_at) <> 2"), schema, path).count() == 2
+    for _ in range(2):
+        stored = sorted((r.cust_id, r.display_name, r.loaddate.day) for r in extend_history(loads, schema, path).collect())
+        assert stored == [(1, "a", 1), (2, "b", 3), (5, "only on day 2", 2), (5, "only on day 2", 2)]
+
+
+def test_ratings_follow_sessions_whose_hits_come_late(spark):
+    def session(sid, category, hour):
+        return sid, category, 1 if category else None, datetime(2024, 1, 1, hour, tzinfo=timezone.utc)
+
+    fields = "subsession_id bigint, license_category string, license_category_id int, end_time timestamp"
+    history = history_rows(spark, [
+        {"subsession_id": s, "simsession_number": 0, "cust_id": c, "newi_rating": 1000 + s, "loaddate": datetime(2024, 1, 1, tzinfo=timezone.utc)}
+        for s, c in [(1, 7), (2, 7), (3, 7), (1, 8), (4, 8), (4, 9)]])
+    # Session 3 had no hit, session 2 moves to another category, and session 4 turns out to be the oldest.
+    before = spark.createDataFrame([session(1, "oval", 1), session(2, "oval", 2), session(4, "road", 4)], fields)
+    after = spark.createDataFrame([session(1, "oval", 1), session(2, "road", 2), session(3, "oval", 3), session(4, "oval", 0)], fields)
+    changed = ratings.changed_sessions(before, after)
+    assert sorted(r.subsession_id for r in changed.collect()) == [2, 3, 4]
+    previous = ratings.newest_ratings(ratings.rating_rows(history, before))
+    advanced = ratings.advance_newest_ratings(previous, history.limit(0), after, changed, history)
+    assert spark_rows(advanced) == spark_rows(ratings.newest_ratings(ratings.rating_rows(history, after)))
+
+
 def test_truncated_season_document_is_set_aside(spark):
     docs = spark.createDataFrame([('{"season_id": 7, "schedules": []}',), ('{"season_id": 8, "sched',), (None,)],
                                  "doc string").withColumn("fetched_at", F.current_timestamp())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.versioning import append_stamp
 from paddock.sources.files import (
-    CURRENT_POINTER, append_history, cluster_by, current_version, ordered, publish_table, read_history,
+    CURRENT_POINTER, Publisher, append_history, cluster_by, current_version, ordered, publish_table, read_history,
     replace_table,
 )
 
@@ -35,6 +35,28 @@ def test_publish_swaps_only_finished_versions(spark):
     assert [r.id for r in spark.read.parquet(pointer["current"]).collect()] == [3]
 
 
+def test_replaced_versions_are_deleted(spark):
+    root = tempfile.mkdtemp(prefix="publish-")
+    foreign = publish_table(spark.range(1), os.path.join(root, "kept")).inputFiles()
+
+    def left(name):
+        return {v for v in os.listdir(os.path.join(root, name)) if v.startswith("v-")}
+
+    publisher = Publisher(spark, root)
+    for n in (2, 3, 4):
+        publisher.publish(spark.range(n), "plain")
+        publisher.publish(spark.range(n), "kept", keep_previous=True)
+    bad = spark.range(3).select(F.col("id"), F.lit(2 ** 40).cast("int").alias("v"))
+    with pytest.raises(Exception):
+        publisher.publish(bad, "plain")
+    live = publisher.versions("plain")["live"]
+    assert spark.read.parquet(live).count() == 4 and os.path.basename(live) in left("plain")
+    both = publisher.versions("kept")
+    assert {state: spark.read.parquet(v).count() for state, v in both.items()} == {"live": 4, "previous": 3}
+    # The version that was there before is not this publisher's to delete.
+    assert len(left("kept")) == 3 and spark.read.parquet(*foreign).count() == 1
+
+
 def test_sorted_writes_and_ordered_reports(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "id bigint, v string")
     path = os.path.join(tempfile.mkdtemp(prefix="replace-"), "t")
