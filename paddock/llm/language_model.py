@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.texts import LOWER, SPACED, column_bytes, hashed_words, lists, mix, sliced
+from paddock.llm.texts import LOWER, SPACED, column_bytes, hashed_words, mix, sliced
 from paddock.session import shared_dir
 
 ORDER = 6
@@ -87,23 +87,49 @@ def _added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return codes, np.bincount(which, np.concatenate([n for _, n in found]), len(codes)).astype(np.int64)
 
 
+def _part_counts(texts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each byte follows each of the longest contexts in a part's training texts; 0 if only in others.
+
+    Codes and counts are ordered by bucket, then by code; the n+1 offsets of the buckets come last.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for batch in sliced(texts.to_batches(), "text", 1 << 21):
+        codes, offsets = _codes(batch.column("text"))
+        learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        marked, n = np.unique(2 * codes + np.repeat(learnt, np.diff(offsets)), return_counts=True)
+        found.append((marked >> 1, n * (marked & 1)))
+        if len(found) == 8:
+            found = [_added(found)]
+    codes, counts = _added(found)
+    bucket = mix(((codes >> 8) & ((1 << (8 * ROOT)) - 1)).astype(np.uint64)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return codes[order], counts[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Numbers in little room: their first, second and further bytes stand together, and are compressed."""
+    rows = b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(rows, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, *kinds: type) -> list[np.ndarray]:
+    n, out, at = int.from_bytes(packed[:8], "little"), [], 0
+    sizes = [np.dtype(kind).itemsize for kind in kinds]
+    rows = np.frombuffer(pa.decompress(packed[8:], n * sum(sizes), "zstd", asbytes=True), np.uint8)
+    for kind, size in zip(kinds, sizes, strict=True):
+        out.append(np.ascontiguousarray(rows[at:at + n * size].reshape(size, n).T).view(kind).reshape(n))
+        at += n * size
+    return out
+
+
 def _byte_counts(buckets: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """How often each byte follows each of the longest contexts in a part's training texts; 0 if only in others."""
+    """The counts of a part, one row for each bucket."""
     def run(key: tuple, texts: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for batch in sliced(texts.to_batches(), "text", 1 << 21):
-            codes, offsets = _codes(batch.column("text"))
-            learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            marked, n = np.unique(2 * codes + np.repeat(learnt, np.diff(offsets)), return_counts=True)
-            found.append((marked >> 1, n * (marked & 1)))
-            if len(found) == 8:
-                found = [_added(found)]
-        codes, counts = _added(found)
-        bucket = mix(((codes >> 8) & ((1 << (8 * ROOT)) - 1)).astype(np.uint64)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        codes, counts, ends = _part_counts(texts, buckets)
+        # Neighbouring codes differ little.
+        rows = [_packed(np.diff(codes[a:b], prepend=0), counts[a:b].astype(np.uint32)) for a, b in zip(ends, ends[1:], strict=False)]
         return pa.table({"part": pa.array([key[0].as_py()] * buckets, pa.int64()), "bucket": pa.array(range(buckets), pa.int64()),
-                         "codes": lists(codes[order], ends), "counts": lists(counts[order], ends)})
+                         "counts": pa.array(rows, pa.binary())})
     return run
 
 
@@ -111,14 +137,13 @@ def _seated(rule: Seating, shorter) -> Callable[[pa.Table], pa.Table]:
     """Seats a bucket's restaurants.
 
     Without the ``shorter`` ones, returns the customers sent to them, and else
-    the log probabilities of each part's codes.
+    the log probabilities of each part's codes, in the part's own order.
     """
-    def run(lists_of_parts: pa.Table) -> pa.Table:
-        given = lists_of_parts.combine_chunks()
-        sizes = given.column("codes").combine_chunks().value_lengths().to_numpy()
-        flat, counts = (given.column(c).combine_chunks().flatten().to_numpy() for c in ("codes", "counts"))
-        codes, which = np.unique(flat, return_inverse=True)
-        n = np.bincount(which, counts, len(codes))
+    def run(given: pa.Table) -> pa.Table:
+        parts = [_unpacked(row, np.int64, np.uint32) for row in given.column("counts").to_pylist()]
+        ends = np.cumsum([0, *(len(n) for _, n in parts)])
+        codes, which = np.unique(np.concatenate([np.cumsum(c) for c, _ in parts]), return_inverse=True)
+        n = np.bincount(which, np.concatenate([n for _, n in parts]), len(codes))
 
         def above(cells: np.ndarray) -> np.ndarray:
             return 10 ** log_chances(cells & ((1 << (8 * ROOT)) - 1), shorter.value if shorter else [])
@@ -128,8 +153,8 @@ def _seated(rule: Seating, shorter) -> Callable[[pa.Table], pa.Table]:
             cells, at = np.unique(levels[ROOT].cells & ((1 << (8 * ROOT)) - 1), return_inverse=True)
             return pa.table({"cell": cells, "n": np.bincount(at, levels[ROOT].tables, len(cells)).astype(np.int64)})
         logs = log_chances(codes, levels, above(codes)).astype(np.float32)[which]
-        return pa.table({"part": given.column("part"), "codes": given.column("codes"),
-                         "logs": lists(logs, np.r_[0, np.cumsum(sizes)])})
+        return pa.table({"part": given.column("part"), "bucket": given.column("bucket"),
+                         "logs": pa.array([_packed(logs[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())})
     return run
 
 
@@ -274,11 +299,13 @@ def _word_counts(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _text_scores(common, counts) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _text_scores(common, counts, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Per text of a part the model's score, and what common words add to the baseline."""
     def run(texts: pa.Table, model: pa.Table) -> pa.Table:
         logs, out = np.log10(counts.value + 0.1), []
-        known, chances = (model.column(c).combine_chunks().flatten().to_numpy() for c in ("codes", "logs"))
+        # The model gives chances alone, in the order in which the part's texts gave their codes.
+        known, _, _ = _part_counts(texts, buckets)
+        chances = np.concatenate([_unpacked(row, np.float32)[0] for row in model.sort_by("bucket").column("logs").to_pylist()])
         order = np.argsort(known)
         known, chances = known[order], chances[order].astype(np.float64)
         for batch in sliced(texts.to_batches(), "text", 1 << 21):
@@ -325,13 +352,14 @@ def score_texts(documents: DataFrame, held_out: Column, rule: Seating = Seating(
     common = send(_common(training, rule))
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART
     dealt = texts.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).groupBy("part")
-    listed = dealt.applyInArrow(_byte_counts(max(64, 4 * parts)),
-                                "part long, bucket long, codes array<long>, counts array<long>").checkpoint().groupBy("bucket")
+    buckets = max(64, 4 * parts)
+    listed = (dealt.applyInArrow(_byte_counts(buckets), "part long, bucket long, counts binary")
+              .checkpoint().groupBy("bucket"))
     # No more rows than there are strings of ROOT bytes.
     short = listed.applyInArrow(_seated(rule, None), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells, n = (short.column(c).to_numpy() for c in ("cell", "n"))
     shorter = send(sample_seating(np.full(len(cells), ROOT - 1), cells, n, rule))
-    model = listed.applyInArrow(_seated(rule, shorter), "part long, codes array<long>, logs array<float>").groupBy("part")
+    model = listed.applyInArrow(_seated(rule, shorter), "part long, bucket long, logs binary").groupBy("part")
     pairs = texts.mapInArrow(_word_counts(common), "word long, id long, n long, learnt long")
     word = Window.partitionBy("word")
     counted = (pairs.withColumn("c", F.sum("learnt").over(word))
@@ -349,7 +377,7 @@ def score_texts(documents: DataFrame, held_out: Column, rule: Seating = Seating(
     counts[np.searchsorted(common.value, found.column("word").to_numpy().view(np.uint64))] = found.column("learnt").to_numpy()
 
     scored = dealt.cogroup(model).applyInArrow(
-        _text_scores(common, send(counts)),
+        _text_scores(common, send(counts), buckets),
         "id long, held_out boolean, n_tokens long, score double, common_logs double, common_known long")
     rare = sums.where("id is not null").select("id", "logs", "known")
     zero = F.lit(0)
