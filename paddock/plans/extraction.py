@@ -203,6 +203,21 @@ def fetch_session_details(spark: SparkSession, source_dir: str, target: str | No
     return kept
 
 
+def failed_fetch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of each window whose detail calls failed, with the first call that did: what to fetch again."""
+    use_utc(spark)
+    found = window_sessions(spark, source_dir)
+    documents = parse_result_files(spread(table(spark, source_dir, "result_files")), found).where("accepted")
+    _, failed = detail_cascade(
+        found.select("subsession_id").distinct(),
+        {"result": documents.select("doc.subsession_id"),
+         "lap_chart": table(spark, source_dir, "lap_chart_chunks").select("subsession_id"),
+         "event_log": table(spark, source_dir, "event_log_chunks").select("subsession_id")})
+    return found.join(failed, "subsession_id").select(
+        "run_id", "window_start", window_label("window_start").alias("window_label"), "subsession_id",
+        F.col("kind").alias("failed_call"))
+
+
 def tag_lap_charts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lap-chart entries, one row per entrant lap, stamped with their session and fetch time."""
     use_utc(spark)

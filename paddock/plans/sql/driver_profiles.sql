@@ -1,12 +1,12 @@
 -- Distinct driver profiles of the current results.
 WITH current_results AS (
 SELECT
-    coalesce(CAST("subsession_id" AS INTEGER), 0) AS "subsession_id",
+    coalesce(CAST("subsession_id" AS BIGINT), 0) AS "subsession_id",
     coalesce(CAST("simsession_number" AS INTEGER), 0) AS "simsession_number",
     coalesce("simsession_name", '') AS "simsession_name",
     coalesce(CAST("simsession_type" AS INTEGER), 0) AS "simsession_type",
     coalesce("simsession_type_name", '') AS "simsession_type_name",
-    coalesce(CAST("cust_id" AS INTEGER), 0) AS "cust_id",
+    coalesce(CAST("cust_id" AS BIGINT), 0) AS "cust_id",
     coalesce("display_name", '') AS "display_name",
     coalesce(CAST("club_id" AS INTEGER), 0) AS "club_id",
     coalesce("club_name", '') AS "club_name",

@@ -101,6 +101,30 @@ def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def session_table(spark: SparkSession, name: str, path: str, schema, buckets: int | None = None) -> DataFrame:
+    """A history table at ``path`` whose rows are stored in buckets by session, created when it isn't known.
+
+    Snapshots and joins by session take each bucket as it lies, so they never
+    shuffle the history.  The number of buckets (by default that of shuffle
+    partitions) stays for the table's life; a session that doesn't know the
+    table yet must be given the same one.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({columns}) USING parquet CLUSTERED BY (subsession_id) "
+              f"SORTED BY (subsession_id) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return spark.table(name)
+
+
+def append_by_session(rows: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
+    """Append rows to a :func:`session_table`, one file a bucket, and return the whole table."""
+    spark = rows.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.select(spark.table(name).columns).repartition(buckets, "subsession_id").write.insertInto(name)
+    return spark.table(name)
+
+
 def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Recreate a Parquet table from a query, optionally stored sorted, and read it back."""
     out = cluster_by(df, sort_by) if sort_by else df

@@ -11,10 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.versioning import append_stamp
+from paddock.plans.results import current_results
+from paddock.schemas import history_schema
 from paddock.sources.files import (
-    CURRENT_POINTER, Publisher, append_history, cluster_by, current_version, ordered, publish_table, read_history,
-    replace_table,
+    CURRENT_POINTER, Publisher, append_by_session, append_history, cluster_by, current_version, ordered, publish_table, read_history,
+    replace_table, session_table,
 )
+from tests.conftest import spark_rows
 
 
 def test_publish_swaps_only_finished_versions(spark):
@@ -77,3 +80,22 @@ def test_history_appends_and_empty_history(spark):
     append_history(rows, path)
     back = read_history(spark, path, schema).collect()
     assert len(back) == 2 and {r.loaddate for r in back} == {datetime(2024, 12, 1)}
+
+
+def test_history_stored_by_session_is_never_shuffled(spark):
+    path, name = os.path.join(tempfile.mkdtemp(prefix="by-session-"), "history"), "history_by_session"
+    fields = history_schema().fieldNames()
+    rows = [{"subsession_id": k % 40, "simsession_number": 0, "simsession_type": 6, "cust_id": k % 7 + 1, "newi_rating": k,
+             "loaddate": datetime(2024, 1, 1 + k % 5, tzinfo=timezone.utc)} for k in range(300)]
+    history = spark.createDataFrame([tuple(r.get(n) for n in fields) for r in rows], history_schema())
+    session_table(spark, name, path, history_schema(), buckets=4)
+    for part in (history.where("newi_rating < 200"), history.where("newi_rating >= 200")):
+        stored = append_by_session(part, name, buckets=4)
+    assert stored.count() == 300
+    snapshot = current_results(stored)
+    assert "Exchange" not in snapshot._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(snapshot) == spark_rows(current_results(history))
+    # A new session finds the same rows and buckets again.
+    spark.sql(f"DROP TABLE {name}")
+    assert session_table(spark, name, path, history_schema(), buckets=4).count() == 300
+    spark.sql(f"DROP TABLE {name}")

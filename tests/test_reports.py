@@ -8,12 +8,14 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from paddock.operators.ratings import rating_histogram
 from paddock.operators.quality import check_table
+from paddock.operators.ratings import rating_histogram
 from paddock.operators.windows import window_gaps, with_api_bounds
 from paddock.plans.catalogs import value_changes
+from paddock.plans.extraction import failed_fetch_report, fetch_session_details, window_sessions
 from paddock.plans.ingest import parse_result_files
-from paddock.plans.races import pace_of
+from paddock.plans.races import fastest_laps, pace_of, season_summary
+from tests.conftest import data_dir
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -74,3 +76,37 @@ def test_histogram_shares(spark):
     ranked = spark.createDataFrame(rows, "license_category string, season_year int, season_quarter int, irating_group bigint")
     got = {(r.license_category, r.irating_group): (r.drivers, r.share, r.at_or_above, r.top_share) for r in rating_histogram(ranked).collect()}
     assert got == {("oval", 1300): (3, 0.75, 4, 1.0), ("oval", 1500): (1, 0.25, 1, 0.25), ("road", 900): (1, 1.0, 1, 1.0)}
+
+
+def results_of(spark, rows):
+    """Rows of the results table: driver, session, start day, phase, rating, best lap and car."""
+    return spark.createDataFrame(
+        [(c, s, "oval", 2024, 1, None if d is None else START + timedelta(days=d), kind, 0, rating, lap, car)
+         for c, s, d, kind, rating, lap, car in rows],
+        "cust_id bigint, subsession_id bigint, license_category string, season_year int, season_quarter int, start_time timestamp, "
+        "simsession_type int, simsession_number int, newi_rating int, best_lap_time double, car_id int")
+
+
+def test_season_summary(spark):
+    rows = [(1, 1, 5, 6, 1400, 0.0, 1), (1, 2, 7, 6, 1450, 0.0, 1), (1, 3, None, 6, 1300, 0.0, 1), (1, 4, 9, 6, -1, 0.0, 1),
+            (1, 5, 9, 3, 9999, 0.0, 1), (2, 1, 5, 6, -1, 0.0, 1), (0, 1, 5, 6, 1500, 0.0, 1)]
+    got = {r.cust_id: tuple(r)[4:] for r in season_summary(results_of(spark, rows)).collect()}
+    assert got == {1: (4, 3, 1300, 1450, 150), 2: (1, 0, None, None, None)}
+
+
+def test_fastest_laps(spark):
+    rows = [(1, 1, 5, 6, 0, 90.0, 1), (2, 2, 4, 3, 0, 90.0, 1), (3, 4, None, 6, 0, 90.0, 1), (4, 2, 4, 6, 0, -1.0, 2), (0, 1, 5, 6, 0, 50.0, 1),
+            (5, 3, 1, 6, 0, 10.0, 1), (6, 1, 5, 6, 0, 95.0, 2), (7, 9, 1, 6, 0, 1.0, 1)]
+    hits = spark.createDataFrame([(1, START, (7,)), (2, START, (8,)), (2, START + timedelta(days=1), (7,)), (3, START, (None,)), (4, START, (7,))],
+                                 "subsession_id bigint, landed_at timestamp, track struct<track_id:bigint>")
+    got = sorted((r.track_id, r.car_id, r.lap_time, r.cust_id, r.subsession_id) for r in fastest_laps(results_of(spark, rows), hits).collect())
+    assert got == [(7, 1, 90, 2, 2), (7, 2, 95, 6, 1)]
+
+
+def test_failed_calls_are_reported_in_each_window(spark):
+    source = data_dir("sf0.01")
+    report = failed_fetch_report(spark, source).collect()
+    assert report and {r.failed_call for r in report} <= {"result", "lap_chart", "event_log"}
+    windows = {(r.run_id, r.window_start, r.subsession_id) for r in window_sessions(spark, source).collect()}
+    whole = {r.subsession_id for r in fetch_session_details(spark, source).where("kind = 'event_log'").collect()}
+    assert {(r.run_id, r.window_start, r.subsession_id) for r in report} == {w for w in windows if w[2] not in whole}
