@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,6 +187,38 @@ def catalog_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes[0].unionByName(changes[1])
 
 
+def calendar_of(schedules: DataFrame, responses: DataFrame) -> DataFrame:
+    """Race calendar from the keyed schedules of current season documents and landed forecasts.
+
+    The forecast of a week is the newest successful response of its own link.
+    """
+    points = F.from_json("body", "array<struct<air_temp:bigint,precip_chance:bigint>>")
+
+    def over(field: str) -> Column:
+        return F.transform("points", lambda p: p[field])
+
+    forecasts = latest_responses(responses).select(F.col("weather_url").alias("url"), points.alias("points")).select(
+        "url", F.size("points").cast("long").alias("forecast_points"),
+        F.array_max(over("precip_chance")).alias("forecast_precip_chance"),
+        F.array_min(over("air_temp")).alias("min_air_temp"), F.array_max(over("air_temp")).alias("max_air_temp"))
+    cars = F.array_sort(F.array_distinct(F.array_compact(F.transform("race_week_cars", lambda c: c["car_id"]))))
+    weather = F.col("weather")
+    return schedules.join(forecasts, weather["weather_url"] == F.col("url"), "left").select(
+        "key_series_season_schedule", "season_id", "race_week_num", "series_name", F.col("start_date").cast("date").alias("start_date"),
+        F.col("track.track_id").alias("track_id"), F.col("track.track_name").alias("track_name"),
+        F.coalesce(cars, F.array().cast("array<bigint>")).alias("car_ids"), weather["temp_value"].cast("long").alias("temp_value"),
+        weather["weather_summary"]["precip_chance"].cast("long").alias("precip_chance"),
+        F.greatest(F.coalesce("forecast_points", F.lit(0)), F.lit(0)).cast("long").alias("forecast_points"),
+        "forecast_precip_chance", "min_air_temp", "max_air_temp")
+
+
+def season_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every season's scheduled weeks with track, cars, planned weather and newest forecast."""
+    use_utc(spark)
+    newest = top_per_group(table(spark, source_dir, "season_docs"), ["season_id"], [F.desc(FETCHED)])
+    return calendar_of(keyed_schedules(spread(newest)), table(spark, source_dir, "forecast_responses"))
+
+
 def unseen_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Car rows of the newest download whose content no earlier download holds."""
     use_utc(spark)

@@ -23,7 +23,7 @@ from paddock.operators.ranking import top_per_group
 from paddock.operators.ratings import sessions_view
 from paddock.operators.windows import extraction_windows as _windows
 from paddock.operators.windows import sessions_in_windows, window_gaps
-from paddock.plans.ingest import parse_result_files, version_results
+from paddock.plans.ingest import accepted_docs, document_summary, parse_result_files, version_results
 from paddock.schemas import event_entry, lap_entry, search_hit
 from paddock.session import run_dir, shared_dir, use_utc
 from paddock.sources.fetch import detail_cascade, search_sessions
@@ -230,6 +230,23 @@ def concat_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return event_log_rows(table(spark, source_dir, "event_log_chunks"))
 
 
+def land_results(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The newest document of every session, landed whole by the hour its session finished, and read back.
+
+    ``n_phases`` and ``n_entrants`` come from the landed documents, read as any other result file.
+    """
+    use_utc(spark)
+    shared_dir(spark)
+    documents = newest_documents(spread(table(spark, source_dir, "result_files")))
+    rows = with_finish_window(documents, sessions_view(table(spark, source_dir, "search_hits")))
+    target = target or os.path.join(run_dir(spark, "land_results"), "results")
+    landed = land(rows, target)
+    counts = document_summary(accepted_docs(parse_result_files(landed.select("file_name", "landed_at", "body"))))
+    whole = F.col("body").substr(F.lit(2), F.length("body") - 2)  # without the array's brackets
+    return landed.withColumn("document", whole).join(counts.select("subsession_id", "n_phases", "n_entrants"), "subsession_id").select(
+        "window_label", "subsession_id", "document", "n_phases", "n_entrants")
+
+
 def land_lap_charts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stamped lap-chart entries landed by the hour their session finished, read back."""
     use_utc(spark)

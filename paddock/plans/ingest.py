@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from paddock.functions.scalars import load_timestamp, parse_utc_iso, parse_window_label
 from paddock.operators.nested import flatten_session_results as _flatten
 from paddock.operators.nested import result_headers, stage_results
+from paddock.operators.ratings import sessions_view
 from paddock.operators.versioning import LOADDATE, unseen_rows
-from paddock.schemas import STAGED_RESULT_COLUMNS, history_schema, result_document
+from paddock.schemas import RESULT_KEY, STAGED_RESULT_COLUMNS, history_schema, result_document
 from paddock.session import run_dir, shared_dir, use_utc
 from paddock.sources.content_index import possible_equals
 from paddock.sources.files import append_history, compact_to_parquet, spread, table
@@ -189,3 +190,39 @@ def session_results_history(spark: SparkSession, source_dir: str, target: str |
     target = target or os.path.join(run_dir(spark, "session_results_history"), "result_history")
     append_history(fresh, target)
     return spark.read.schema(history_schema()).parquet(target)
+
+
+def reconciliation(hits: DataFrame, documents: DataFrame, history: DataFrame) -> DataFrame:
+    """Sessions that lack a search hit, history or some of their results' keys in the history.
+
+    ``documents`` are parsed result documents.  A session needs no document to
+    be complete, as landed files may be gone once they are versioned.  Equal
+    keys meet in one aggregation, so neither side is read twice and
+    corrections and repeats change nothing.
+    """
+    def keys(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select(*RESULT_KEY, F.lit(source).alias("source"))
+
+    entrants = stage_results(_flatten(documents))
+    both = (keys(entrants, "document").unionByName(keys(history, "history")).groupBy(*RESULT_KEY)
+            .agg(F.max(F.col("source") == "history").alias("stored")))
+    missing = both.groupBy("subsession_id").agg(F.count_if(~F.col("stored")).alias("missing_results"))
+
+    def seen(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select("subsession_id", F.lit(source).alias("source"))
+
+    sessions = sessions_view(hits).select("subsession_id", "end_time")
+    found = (seen(sessions, "hit").unionByName(seen(documents, "document")).unionByName(seen(history, "history"))
+             .groupBy("subsession_id").agg(*(F.max(F.col("source") == s).alias(f"has_{s}") for s in ("hit", "document", "history"))))
+    out = (found.join(missing, "subsession_id", "left").join(sessions, "subsession_id", "left")
+           .withColumn("missing_results", F.coalesce("missing_results", F.lit(0))))
+    return out.where("not (has_hit and has_history and missing_results = 0)").select(
+        "subsession_id", "end_time", "has_hit", "has_document", "has_history", "missing_results")
+
+
+def results_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions whose results were lost on the way from search to history, or still await versioning."""
+    use_utc(spark)
+    shared_dir(spark)
+    documents = accepted_docs(parse_result_files(_files(spark, source_dir))).select("subsession_id", "session_results").checkpoint()
+    return reconciliation(table(spark, source_dir, "search_hits"), documents, table(spark, source_dir, "result_history"))

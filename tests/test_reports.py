@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from paddock.operators.quality import check_table
 from paddock.operators.ratings import rating_histogram
 from paddock.operators.windows import window_gaps, with_api_bounds
-from paddock.plans.catalogs import value_changes
-from paddock.plans.extraction import failed_fetch_report, fetch_session_details, window_sessions
-from paddock.plans.ingest import parse_result_files
-from paddock.plans.races import fastest_laps, pace_of, season_summary
+from paddock.plans.catalogs import calendar_of, keyed_schedules, value_changes
+from paddock.plans.extraction import failed_fetch_report, fetch_session_details, land_results, window_sessions
+from paddock.plans.ingest import parse_result_files, reconciliation
+from paddock.plans.races import fastest_laps, pace_of, season_summary, standings
+from paddock.schemas import RESULT_KEY
+from paddock.sources.files import table
 from tests.conftest import data_dir
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -110,3 +112,57 @@ def test_failed_calls_are_reported_in_each_window(spark):
     windows = {(r.run_id, r.window_start, r.subsession_id) for r in window_sessions(spark, source).collect()}
     whole = {r.subsession_id for r in fetch_session_details(spark, source).where("kind = 'event_log'").collect()}
     assert {(r.run_id, r.window_start, r.subsession_id) for r in report} == {w for w in windows if w[2] not in whole}
+
+
+HITS = "subsession_id bigint, landed_at timestamp, season_id bigint, race_week_num bigint"
+
+
+def test_standings_drop_the_worst_weeks(spark):
+    rows = [(1, 1, 10.0), (1, 2, 30.0), (1, 3, 20.0), (1, 4, 5.0), (2, 1, 30.0), (2, 3, 20.0), (3, 1, 50.0), (4, 5, 7.0), (4, 6, 8.0), (5, 7, 1.0)]
+    results = spark.createDataFrame([(c, s, p, 3, 6, 0, 99) for c, s, p in rows],
+                                    "cust_id bigint, subsession_id bigint, champ_points double, car_class_id int, simsession_type int, "
+                                    "simsession_number int, season_id bigint")
+    # Sessions 1 and 2 are of one week; session 3 was landed under another season first; season 20 has no rules.
+    hits = spark.createDataFrame([(s, START + timedelta(days=d), season, week) for s, d, season, week in [
+        (1, 0, 10, 1), (2, 0, 10, 1), (3, 0, 11, 2), (3, 1, 10, 2), (4, 0, 10, None), (5, 0, 20, 1), (6, 0, 20, 2), (7, 0, None, 1)]], HITS)
+    rules = spark.createDataFrame([(10, 1, 3)], "season_id bigint, drops bigint, max_weeks bigint")
+    got = {(r.season_id, r.cust_id): tuple(r)[3:] for r in standings(results, hits, rules).collect()}
+    assert got == {(10, 1): (4, 3, 50.0, 1), (10, 2): (2, 2, 50.0, 1), (10, 3): (1, 1, 50.0, 1), (20, 4): (2, 2, 15.0, 1)}
+
+
+def test_calendar_takes_the_newest_good_forecast(spark):
+    week = {"season_id": 5, "race_week_num": 1, "series_name": "S", "start_date": "2024-10-01", "track": {"track_id": 3, "track_name": "Ring"},
+            "race_week_cars": [{"car_id": 9}, {"car_id": 2}, {"car_id": 9}, {}],
+            "weather": {"temp_value": 70, "weather_url": "u", "weather_summary": {"precip_chance": 4}}}
+    doc = json.dumps({"season_id": 5, "schedules": [week, {"season_id": 5, "race_week_num": 2}]})
+    schedules = keyed_schedules(spark.createDataFrame([(5, START, doc)], "season_id bigint, fetched_at timestamp, doc string"))
+    body = json.dumps([{"air_temp": 12, "precip_chance": None}, {"air_temp": 15, "precip_chance": 30}])
+    responses = spark.createDataFrame([("u", START, 200, "[]"), ("u", START + timedelta(days=1), 200, body), ("u", START + timedelta(days=2), 500, "no")],
+                                      "weather_url string, fetched_at timestamp, status int, body string")
+    got = {r.race_week_num: tuple(r)[3:] for r in calendar_of(schedules, responses).collect()}
+    assert got == {1: ("S", START.replace(month=10).date(), 3, "Ring", [2, 9], 70, 4, 2, 30, 12, 15),
+                   2: (None, None, None, None, [], None, None, 0, None, None, None)}
+
+
+def test_reconciliation(spark):
+    def document(sid, *drivers):
+        return {"subsession_id": sid, "session_results": [{"simsession_number": 0, "simsession_type": 6, "results": [{"cust_id": d} for d in drivers]}]}
+
+    docs = [document(1, 7, 8), document(2, 7, None), document(3, 7), document(5)]
+    files = spark.createDataFrame([("a", START, json.dumps(docs))] * 2, "file_name string, landed_at timestamp, body string")
+    documents = parse_result_files(files).where("accepted").select("doc.subsession_id", "doc.session_results")
+    history = spark.createDataFrame([(1, 0, 6, 7), (1, 0, 6, 8), (2, 0, 6, 7), (4, 0, 6, 7), (6, 0, 6, 1), (6, 0, 6, 1)],
+                                    ", ".join(f"{c} bigint" for c in RESULT_KEY))
+    hits = table(spark, data_dir("sf0.001"), "search_hits").limit(1).drop("subsession_id", "landed_at")
+    hits = hits.crossJoin(spark.createDataFrame([(s, START) for s in (1, 2, 3, 5, 6)], "subsession_id bigint, landed_at timestamp"))
+    got = {r.subsession_id: tuple(r)[2:] for r in reconciliation(hits, documents, history).collect()}
+    assert got == {2: (True, True, True, 1), 3: (True, True, False, 1), 4: (False, False, True, 0), 5: (True, True, False, 0)}
+
+
+def test_landed_documents_are_whole(spark):
+    source = data_dir("odd")
+    fetched = {}
+    for r in parse_result_files(table(spark, source, "result_files")).where("accepted").orderBy("landed_at", "file_name", "element_index").collect():
+        fetched[r.doc.subsession_id] = json.loads(r.text)
+    landed = land_results(spark, source).collect()
+    assert len(landed) == len(fetched) and all(json.loads(r.document) == fetched[r.subsession_id] for r in landed)
