@@ -36,7 +36,7 @@ from paddock.session import shared_dir
 ORDER = 6
 ROOT = 3  # contexts from this length on are seated by tasks
 END = 0x0A
-PART = 1 << 25  # bytes of text in a part
+PART = 1 << 24  # bytes of text in a part
 
 
 @dataclass(frozen=True)
@@ -307,7 +307,7 @@ def _text_scores(common, counts, buckets: int) -> Callable[[pa.Table, pa.Table],
         known, _, _ = _part_counts(texts, buckets)
         chances = np.concatenate([_unpacked(row, np.float32)[0] for row in model.sort_by("bucket").column("logs").to_pylist()])
         order = np.argsort(known)
-        known, chances = known[order], chances[order].astype(np.float64)
+        known, chances = known[order], chances[order]
         for batch in sliced(texts.to_batches(), "text", 1 << 21):
             codes, offsets = _codes(batch.column("text"))
             own = np.repeat(np.arange(len(batch)), np.diff(offsets))
@@ -352,7 +352,7 @@ def score_texts(documents: DataFrame, held_out: Column, rule: Seating = Seating(
     common = send(_common(training, rule))
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART
     dealt = texts.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).groupBy("part")
-    buckets = max(64, 4 * parts)
+    buckets = max(64, 2 * parts)
     listed = (dealt.applyInArrow(_byte_counts(buckets), "part long, bucket long, counts binary")
               .checkpoint().groupBy("bucket"))
     # No more rows than there are strings of ROOT bytes.
