@@ -23,7 +23,7 @@ through the shorter contexts, so tasks seat them in parallel:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +148,9 @@ def _seated(rule: Seating, shorter) -> Callable[[pa.Table], pa.Table]:
         def above(cells: np.ndarray) -> np.ndarray:
             return 10 ** log_chances(cells & ((1 << (8 * ROOT)) - 1), shorter.value if shorter else [])
 
-        levels = sample_seating(np.full(len(codes), ORDER), codes, n, rule, ROOT, above)
+        # The customers sent are those of one seating, the first that would be averaged.
+        steps = rule if shorter else replace(rule, sweeps=rule.skipped + 1)
+        levels = sample_seating(np.full(len(codes), ORDER), codes, n, steps, ROOT, above)
         if not shorter:
             cells, at = np.unique(levels[ROOT].cells & ((1 << (8 * ROOT)) - 1), return_inverse=True)
             return pa.table({"cell": cells, "n": np.bincount(at, levels[ROOT].tables, len(cells)).astype(np.int64)})
@@ -167,14 +169,22 @@ def _tables(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, rule:
     groups of an eighth of those already seated.
     """
     tables = np.minimum(customers, 1.0)
-    active, seated = np.flatnonzero(customers > 1), 1
-    while len(active):
-        group = np.minimum(max(1, seated // 8), customers[active] - seated).astype(np.int64)
-        new = (rule.strength + rule.discount * (others[active] + tables[active])) * chance[active]
-        old = seated - rule.discount * tables[active]
-        tables[active] += rng.binomial(group, np.clip(new / (new + old), 0, 1))
+    # Dishes with the most customers first: those with some left to seat are always the first ones.
+    several = np.flatnonzero(customers > 1)
+    several = several[np.argsort(-customers[several])]
+    left, chance, at = -customers[several], chance[several], tables[several]
+    fixed, seated, active = rule.strength + rule.discount * others[several], 1, len(several)
+    while active:
+        here = at[:active]
+        new = (fixed[:active] + rule.discount * here) * chance[:active]
+        share = new / (new + seated - rule.discount * here)
+        if seated < 16:
+            here += rng.random(active) < share
+        else:
+            here += rng.binomial(np.minimum(seated // 8, -left[:active] - seated).astype(np.int64), share)
         seated += max(1, seated // 8)
-        active = active[customers[active] > seated]
+        active = np.searchsorted(left[:active], -seated)
+    tables[several] = at
     return tables
 
 
@@ -304,10 +314,11 @@ def _text_scores(common, counts, buckets: int) -> Callable[[pa.Table, pa.Table],
     def run(texts: pa.Table, model: pa.Table) -> pa.Table:
         logs, out = np.log10(counts.value + 0.1), []
         # The model gives chances alone, in the order in which the part's texts gave their codes.
-        known, _, _ = _part_counts(texts, buckets)
-        chances = np.concatenate([_unpacked(row, np.float32)[0] for row in model.sort_by("bucket").column("logs").to_pylist()])
+        known = _part_counts(texts, buckets)[0]
+        chances = np.concatenate([_unpacked(row.as_py(), np.float32)[0] for row in model.sort_by("bucket").column("logs")])
         order = np.argsort(known)
         known, chances = known[order], chances[order]
+        del order
         for batch in sliced(texts.to_batches(), "text", 1 << 21):
             codes, offsets = _codes(batch.column("text"))
             own = np.repeat(np.arange(len(batch)), np.diff(offsets))
