@@ -72,12 +72,13 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stream = stream[kept].astype(np.int64)
     codes = stream.copy()
     for k in range(1, ORDER + 1):
-        before = np.full(len(stream), END, np.int64)
-        before[k:] = stream[:-k]
-        for j in range(k):  # nothing before a text bears on it
-            at = offsets[:-1] + j
-            before[at[at < offsets[1:]]] = END
-        codes |= before << (8 * k)
+        codes[k:] |= stream[:-k] << (8 * k)
+    # Nothing before a text bears on it: ends stand there instead.
+    ends = sum(END << (8 * k) for k in range(1, ORDER + 1))
+    for k in range(ORDER):
+        at, own = offsets[:-1] + k, (1 << (8 * (k + 1))) - 1
+        at = at[at < offsets[1:]]
+        codes[at] = codes[at] & own | ends & ~own
     return codes, offsets
 
 
@@ -87,6 +88,13 @@ def _added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return codes, np.bincount(which, np.concatenate([n for _, n in found]), len(codes)).astype(np.int64)
 
 
+def _by_bucket(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of codes by bucket, and the n+1 offsets of the buckets."""
+    bucket = mix(((codes >> 8) & ((1 << (8 * ROOT)) - 1)).astype(np.uint64)) % np.uint64(buckets)
+    bucket = bucket.astype(np.min_scalar_type(buckets))  # small numbers sort faster
+    return np.argsort(bucket, kind="stable"), np.r_[0, np.cumsum(np.bincount(bucket, minlength=buckets))]
+
+
 def _part_counts(texts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How often each byte follows each of the longest contexts in a part's training texts; 0 if only in others.
 
@@ -101,9 +109,8 @@ def _part_counts(texts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray,
         if len(found) == 8:
             found = [_added(found)]
     codes, counts = _added(found)
-    bucket = mix(((codes >> 8) & ((1 << (8 * ROOT)) - 1)).astype(np.uint64)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    return codes[order], counts[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+    order, ends = _by_bucket(codes, buckets)
+    return codes[order], counts[order], ends
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -313,21 +320,19 @@ def _text_scores(common, counts, buckets: int) -> Callable[[pa.Table, pa.Table],
     """Per text of a part the model's score, and what common words add to the baseline."""
     def run(texts: pa.Table, model: pa.Table) -> pa.Table:
         logs, out = np.log10(counts.value + 0.1), []
-        # The model gives chances alone, in the order in which the part's texts gave their codes.
-        known = _part_counts(texts, buckets)[0]
-        chances = np.concatenate([_unpacked(row.as_py(), np.float32)[0] for row in model.sort_by("bucket").column("logs")])
-        order = np.argsort(known)
-        known, chances = known[order], chances[order]
-        del order
-        for batch in sliced(texts.to_batches(), "text", 1 << 21):
+        batches = list(sliced(texts.to_batches(), "text", 1 << 21))
+        coded = []
+        for batch in batches:
             codes, offsets = _codes(batch.column("text"))
-            own = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            score = np.zeros(len(batch))
-            for low in range(0, len(codes), 1 << 22):
-                # Each distinct code is looked up once.
-                distinct, which = np.unique(codes[low:low + (1 << 22)], return_inverse=True)
-                value = chances[np.searchsorted(known, distinct)][which]
-                score += np.bincount(own[low:low + (1 << 22)], value, len(batch))
+            distinct, which = np.unique(codes, return_inverse=True)
+            coded.append((distinct, which.astype(np.int32), offsets))
+        # The model gives chances alone, in the order in which the part's texts gave their codes.
+        known = np.unique(np.concatenate([distinct for distinct, _, _ in coded]))
+        chances = np.empty(len(known), np.float32)
+        chances[_by_bucket(known, buckets)[0]] = np.concatenate(
+            [_unpacked(row.as_py(), np.float32)[0] for row in model.sort_by("bucket").column("logs")])
+        for batch, (distinct, which, offsets) in zip(batches, coded, strict=True):
+            score = np.add.reduceat(chances[np.searchsorted(known, distinct)][which], offsets[:-1], dtype=np.float64)
             words, first = hashed_words(*column_bytes(batch.column("text")))
             found, at = _is_common(words, common.value)
             text = np.repeat(np.arange(len(batch)), np.diff(first))[found]
