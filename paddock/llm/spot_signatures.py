@@ -90,7 +90,7 @@ def jaccard(a: bytes, b: bytes, at_least: float = 0.0) -> float:
     """Likeness of two fingerprints; 0 without a comparison where their lengths rule out ``at_least``."""
     if a == b:
         return 1.0
-    if min(len(a), len(b)) <= at_least * max(len(a), len(b)) and (at_least or not a or not b):
+    if not a or not b or min(len(a), len(b)) / max(len(a), len(b)) < at_least:
         return 0.0
     common = len(np.intersect1d(np.frombuffer(a, ">u4"), np.frombuffer(b, ">u4"), assume_unique=True))
     return common / ((len(a) + len(b)) // 4 - common)
@@ -116,14 +116,3 @@ def likeness(fingerprints: DataFrame, pairs: Sequence[tuple[str, str, str]], at_
     rest = fingerprints.drop(*(name for *_, name in pairs))
     return rest.mapInArrow(_compare(pairs, at_least),
                            with_fields(rest.schema, **{name: "double" for *_, name in pairs}))
-
-
-def fingerprint_pairs(documents: DataFrame) -> DataFrame:
-    """Fingerprints of ``text`` and ``edited``, and how like the first is to that of ``edited`` and of ``next_text``."""
-    named = {"text": "_own", "edited": "_edited", "next_text": "_next"}
-    found = fingerprint(documents.select("doc_id", *named), named).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        *named.values())
-    return likeness(found, [("_own", "_edited", "near_edited"), ("_own", "_next", "near_next")]).select(
-        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("_own")).alias("fingerprint"),
-        F.lower(F.hex("_edited")).alias("edited_fingerprint"), "near_edited", "near_next")
