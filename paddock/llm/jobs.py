@@ -11,7 +11,9 @@ from paddock.llm import byte_pairs, language_model, licenses, packing, quality,
 from paddock.llm.fill_middle import fill_middle, restore
 from paddock.llm.near_copies import near_copy_groups
 from paddock.llm.neighbours import nearest_neighbours
+from paddock.llm.prose_groups import prose_groups, with_groups
 from paddock.llm.repeats import remove_repeats
+from paddock.llm.spot_signatures import fingerprint
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -33,6 +35,13 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_copy_groups(_table(spark, source_dir, "documents"))
 
 
+def alike_prose(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents with nearly the same prose, whatever boilerplate surrounds it."""
+    marked = fingerprint(_table(spark, source_dir, "documents").select("doc_id", "text"), {"text": "fingerprint"}).drop("text")
+    return with_groups(marked, prose_groups(marked)).select(
+        "doc_id", (F.length("fingerprint") / 4).cast("long").alias("n_signatures"), "component_id")
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document; one in five is held out from training."""
     documents = _table(spark, source_dir, "documents").select("doc_id", "text")

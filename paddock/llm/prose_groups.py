@@ -10,7 +10,7 @@ Jaccard similarity on.  The join is exact: it finds every link.
 3. In a common order, rare signatures first, linked sets share one of their
    first few signatures.  Only those are joined, within a part.
 4. All sets that share such a signature are compared with the least document
-   among them, wherever that leaves none over the group is done.  So a large
+   among them, and where that leaves none over the group is done.  So a large
    group of near copies takes time in proportion to its size.
 5. Sets that are left over are compared with the whole group, block by block.
 6. Connected components of the links are the groups.
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
 from paddock.llm.near_copies import spanning_forest
-from paddock.llm.spot_signatures import fingerprint, likeness
+from paddock.llm.spot_signatures import likeness
 from paddock.llm.texts import lists
 from paddock.session import shared_dir
 
 # Signatures are counted by their leading bits.  A coarse count changes the order, not the links.
-COUNTED_BITS = 20
+COUNTED_BITS = 17
 # Signatures in a block.
 BLOCK = 1 << 18
 # A part of lengths spans this many times the distance of two linked lengths.
@@ -172,19 +172,3 @@ def with_groups(documents: DataFrame, groups: DataFrame, id_column: str = "doc_i
     return (documents.drop("component_id")
             .join(F.broadcast(groups) if small else groups, digest(fingerprint_column) == F.col("_digest"), "left")
             .drop("_digest").withColumn("component_id", F.coalesce("component_id", F.col(id_column).cast("long"))))
-
-
-def fingerprint_pairs(documents: DataFrame) -> DataFrame:
-    """Fingerprints of ``text`` and ``edited``, and how like the first is to that of ``edited`` and of ``next_text``.
-
-    ``component_id`` is the least id among the documents with nearly the same prose as ``text``.
-    """
-    groups = prose_groups(fingerprint(documents.select("doc_id", "text"), {"text": "fingerprint"}))
-    named = {"text": "_own", "edited": "_edited", "next_text": "_next"}
-    found = fingerprint(documents.select("doc_id", *named), named).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        *named.values())
-    alike = likeness(found, [("_own", "_edited", "near_edited"), ("_own", "_next", "near_next")])
-    return with_groups(alike, groups, fingerprint_column="_own").select(
-        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("_own")).alias("fingerprint"),
-        F.lower(F.hex("_edited")).alias("edited_fingerprint"), "near_edited", "near_next", "component_id")
