@@ -37,6 +37,7 @@ ORDER = 6
 ROOT = 3  # contexts from this length on are seated by tasks
 END = 0x0A
 PART = 1 << 24  # bytes of text in a part
+SINGLY = 4  # customers of a group that are drawn one by one
 
 
 @dataclass(frozen=True)
@@ -182,14 +183,18 @@ def _tables(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, rule:
     left, chance, at = -customers[several], chance[several], tables[several]
     fixed, seated, active = rule.strength + rule.discount * others[several], 1, len(several)
     while active:
-        here = at[:active]
-        new = (fixed[:active] + rule.discount * here) * chance[:active]
-        share = new / (new + seated - rule.discount * here)
-        if seated < 16:
-            here += rng.random(active) < share
+        here, group = at[:active], max(1, seated // 8)
+        seats = rule.discount * here
+        new = (fixed[:active] + seats) * chance[:active]
+        share = new / (new + seated - seats)
+        if group <= SINGLY:
+            # Drawing a few customers one by one costs less than a binomial draw.
+            for k in range(group):
+                some = np.searchsorted(left[:active], -seated - k)
+                here[:some] += rng.random(some) < share[:some]
         else:
-            here += rng.binomial(np.minimum(seated // 8, -left[:active] - seated).astype(np.int64), share)
-        seated += max(1, seated // 8)
+            here += rng.binomial(np.minimum(group, -left[:active] - seated).astype(np.int64), share)
+        seated += group
         active = np.searchsorted(left[:active], -seated)
     tables[several] = at
     return tables
