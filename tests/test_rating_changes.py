@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
+import shutil
 import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from paddock.plans.refresh import rating_changes, results_stream_versioning
 from paddock.schemas import history_schema
 from paddock.streaming.rating_changes import HIT_SCHEMA, RESULT_FIELDS, current_changes, rating_change_stream
 
@@ -65,3 +69,29 @@ def test_feed_equals_state_of_every_hour(spark, seed):
                              spark.readStream.schema(HIT_SCHEMA).parquet(os.path.join(source, "hits", "*")), root).awaitTermination()
     got = [tuple(r) for r in current_changes(spark, root).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.mark.parametrize("folders", [True, False])
+def test_streams_take_tables_of_one_file_and_of_many(spark, folders):
+    source = tempfile.mkdtemp(prefix="tables-")
+    body = '[{"subsession_id": 1, "session_results": [{"simsession_number": 0, "results": [{"cust_id": 8}]}]}]'
+    made_up_tables = {
+        "result_history": spark.createDataFrame([(7, 1, 0, START, 1400, "Ann"), (7, 2, 0, START + timedelta(hours=2), 1500, "Ann")],
+                                                "cust_id long, subsession_id long, simsession_number long, loaddate timestamp, "
+                                                "newi_rating long, display_name string"),
+        "search_hits": spark.createDataFrame([(k, START, "oval", f"2024-01-01T0{k}:00:00Z") for k in (1, 2)], HIT_SCHEMA),
+        "result_files": spark.createDataFrame([("a.json", START, body)], "file_name string, landed_at timestamp, body string"),
+    }
+    for name, rows in made_up_tables.items():
+        if name == "result_history":
+            known = rows.columns
+            rows = rows.select(*(F.col(f.name).cast(f.dataType) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name)
+                                 for f in history_schema()))
+        folder = os.path.join(source, f"{name}.parquet" if folders else f"{name}-written")
+        rows.repartition(2 if folders else 1).write.parquet(folder)
+        if not folders:
+            shutil.copy(glob.glob(os.path.join(folder, "part-*"))[0], os.path.join(source, f"{name}.parquet"))
+    changes = rating_changes(spark, source).orderBy("changed_hour").collect()
+    assert [(r.cust_id, r.license_category, r.old_rating, r.new_rating) for r in changes] == [
+        (7, "oval", None, 1400), (7, "oval", 1400, 1500)]
+    assert [r.cust_id for r in results_stream_versioning(spark, source).collect()] == [8]
