@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.versioning import append_stamp
+from paddock.operators.ratings import sessions_view, with_session
+from paddock.plans.refresh import publish_reports
 from paddock.plans.results import current_results
 from paddock.schemas import history_schema
 from paddock.sources.files import (
@@ -99,3 +101,38 @@ def test_history_stored_by_session_is_never_shuffled(spark):
     spark.sql(f"DROP TABLE {name}")
     assert session_table(spark, name, path, history_schema(), buckets=4).count() == 300
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_reports_never_shuffle_a_history_stored_by_session(spark):
+    root, name = tempfile.mkdtemp(prefix="reports-"), "history_of_reports"
+    fields = history_schema().fieldNames()
+    made_up = [{"subsession_id": k % 9, "simsession_number": 0, "simsession_type": 6, "cust_id": k % 7 + 1, "newi_rating": k,
+                "loaddate": datetime(2024, 1, 1, tzinfo=timezone.utc)} for k in range(90)]
+    session_table(spark, name, os.path.join(root, "history"), history_schema())
+    rows = spark.createDataFrame([tuple(r.get(n) for n in fields) for r in made_up], history_schema())
+    history = append_by_session(rows, name)
+    hits = spark.createDataFrame([(k, datetime(2024, 1, 1)) for k in range(5)], "subsession_id long, landed_at timestamp")
+    hits = hits.select("*", *(F.lit(v).alias(c) for c, v in {
+        "license_category": "oval", "license_category_id": 1, "start_time": "2024-01-01T00:00:00Z", "end_time": "2024-01-01T01:00:00Z",
+        "season_year": 2024, "season_quarter": 1, "series_id": 1, "season_id": 1, "num_drivers": 9}.items()))
+    plans = {}
+
+    class Recording(Publisher):
+        def publish(self, df, table_name, sort_by=(), **kwargs):
+            stored = cluster_by(df, sort_by) if sort_by else df
+            plans[table_name] = stored._jdf.queryExecution().executedPlan().toString()
+            return super().publish(df, table_name, sort_by, **kwargs)
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        publisher = Recording(spark, root)
+        publish_reports(publisher, history, hits)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql(f"DROP TABLE {name}")
+    # Only the search hits move, to where their sessions' results lie.
+    assert [plans[t].count("Exchange ") for t in ("current_session_results", "results_table")] == [0, 1]
+    snapshot, results = (spark.read.parquet(publisher.versions(t)["live"]) for t in ("current_session_results", "results_table"))
+    assert spark_rows(results) == spark_rows(with_session(snapshot, sessions_view(hits)))
+    assert snapshot.count() == 63
