@@ -241,9 +241,9 @@ def land_results(spark: SparkSession, source_dir: str, target: str | None = None
     rows = with_finish_window(documents, sessions_view(table(spark, source_dir, "search_hits")))
     target = target or os.path.join(run_dir(spark, "land_results"), "results")
     landed = land(rows, target)
-    counts = document_summary(accepted_docs(parse_result_files(landed.select("file_name", "landed_at", "body"))))
     whole = F.col("body").substr(F.lit(2), F.length("body") - 2)  # without the array's brackets
-    return landed.withColumn("document", whole).join(counts.select("subsession_id", "n_phases", "n_entrants"), "subsession_id").select(
+    files = landed.select("file_name", "landed_at", "body", "window_label", whole.alias("document"))
+    return document_summary(accepted_docs(parse_result_files(files)), keep=("window_label", "document")).select(
         "window_label", "subsession_id", "document", "n_phases", "n_entrants")
 
 

@@ -9,6 +9,7 @@ the change detection against the history.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +59,8 @@ def accepted_docs(parsed: DataFrame) -> DataFrame:
     return accepted_documents(parsed)
 
 
-def document_summary(docs: DataFrame) -> DataFrame:
-    """Per accepted document: ids, UTC times and phase and entrant counts."""
+def document_summary(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per accepted document: ids, UTC times and phase and entrant counts, and the columns to ``keep``."""
     phases = F.coalesce(F.size("session_results"), F.lit(0))
     entrants = F.aggregate(
         F.coalesce(F.col("session_results"), F.array().cast(docs.schema["session_results"].dataType)),
@@ -68,7 +69,7 @@ def document_summary(docs: DataFrame) -> DataFrame:
         *FILE_COLUMNS, "element_index", "subsession_id", "series_id", "season_id",
         parse_utc_iso("start_time").alias("start_time"), parse_utc_iso("end_time").alias("end_time"),
         F.when(F.col("session_results").isNull(), 0).otherwise(phases).cast("int").alias("n_phases"),
-        entrants.cast("int").alias("n_entrants"),
+        entrants.cast("int").alias("n_entrants"), *keep,
     )
 
 

@@ -166,3 +166,9 @@ def test_landed_documents_are_whole(spark):
         fetched[r.doc.subsession_id] = json.loads(r.text)
     landed = land_results(spark, source).collect()
     assert len(landed) == len(fetched) and all(json.loads(r.document) == fetched[r.subsession_id] for r in landed)
+
+
+def test_landed_documents_are_read_back_without_a_join(spark):
+    landed = land_results(spark, data_dir("odd"))
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
