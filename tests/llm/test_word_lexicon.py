@@ -8,9 +8,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm.word_lexicon import Lexicon, Merges, WordEncoder, compile_lexicon, decode, encode
+from paddock.llm.word_lexicon import Lexicon, Merges, Remembered, WordEncoder, compile_lexicon, decode, encode, gathered
 
 ODD = ["", "  \n", "Don't 's 'sup ''s it's'd'll x'r 're've'", "<|endoftext|>", "a<|endoftext|><|startoftext|> b<|ENDOFTEXT|>",
        "É x\0y ΑΣ Σ İ", "ab" * 3000, "=" * 5000, "漢字" * 300, "ẞßﬁ ½ ²xͅ", "՘ᲉꟜ x", "á é", "word " * 60_000]
@@ -62,3 +63,20 @@ def test_lexicon_numbers_exactly_its_words(description):
     assert numbers == [place.get(w, -1) for w in sorted(words)]
     # Far fewer states than the words have characters.
     assert (lexicon.byte >= 0).sum() < len(b"".join(inside)) / 2
+
+
+def test_lexicon_takes_nothing_from_the_documents(spark, description):
+    unread = spark.range(3).withColumn("text", F.raise_error(F.lit("a document was read")).cast("string"))
+    assert encode(unread, description).columns == ["id", "text", "token_ids"]
+
+
+def test_remembered_words_are_merged_alike(description):
+    rng, merges = random.Random(4), Merges(json.loads(description))
+    remembered = Remembered(merges, most=200)
+    for _ in range(20):
+        words = ["".join(rng.choices("abcé", k=rng.choice([1, 2, 3, 40]))).encode() for _ in range(50)]
+        last = np.cumsum([len(w) for w in words])
+        ranges = np.frombuffer(b"".join(words), np.uint8), np.append(0, last[:-1]), last
+        ids, counts = merges.merge(*ranges)
+        pool, starts, found = remembered.merge(*ranges)
+        assert found.tolist() == counts.tolist() and gathered(pool, starts, found).tolist() == ids.tolist()
