@@ -245,6 +245,12 @@ def test_model_probabilities_sum_to_one():
         assert (10 ** language_model.log_chances((context << 8) + np.arange(256), levels)).sum() == pytest.approx(1)
 
 
+def test_packing_learns_nothing_from_the_documents(spark):
+    unread = spark.range(3).select(F.col("id").alias("doc_id"), F.raise_error(F.lit("a document was read")).cast("string").alias("text"))
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        assert "sequence_id" in packing.pack(unread, file.read()).columns
+
+
 def test_packed_pieces_rebuild_every_document(spark):
     path = vocabulary("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
