@@ -57,6 +57,21 @@ def test_byte_pairs_equal_tiktoken_and_round_trip(spark):
         assert r.decoded == (texts[r.doc_id] or "").encode()
 
 
+def test_new_words_of_a_batch_are_merged_together(monkeypatch):
+    ranks = byte_pairs.read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng, words, alone = random.Random(6), byte_pairs.BytePairs(ranks), []
+    merge = words.tokens
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 500)
+    monkeypatch.setattr(words, "tokens", lambda piece: alone.append(piece) or merge(piece))
+    for _ in range(5):
+        texts = ["\n".join(" ".join("".join(rng.choices("aeinst'é1,漢\t", k=rng.randint(1, 7))).strip().replace("\t\t", "b") or "a" for _ in range(9))
+                           for _ in range(rng.randint(1, 3))) for _ in range(20)]
+        found = byte_pairs.encoded([*texts, ""], words)
+        assert [np.frombuffer(x, np.int32).tolist() for x in found] == [*map(plain.encode_ordinary, texts), []]
+    assert set(alone) <= {"\n"}
+
+
 def word_sets(rows):
     sets = {}
     for i, text in rows:
