@@ -154,6 +154,17 @@ def test_corpus_loses_passages_of_51_words(spark):
     assert len(left[1]) == len(rows[0][1]) - len(passage) - 1 and len(left[2]) == len(rows[1][1]) - len(passage) - 1
 
 
+def test_repeats_shuffle_texts_once(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 90)
+    cut = remove_repeats(table(spark, [(k, f"{prose(rng, 30)} {passage} {prose(rng, 30)}") for k in range(9)]))
+    assert all(r.n_spans == 1 for r in cut.collect())
+    # The plan that was run stands first; the initial one follows.
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange [doc_id" in plan
+
+
+
 def test_repeated_rows_are_one_document(spark):
     rng = random.Random(12)
     passage = prose(rng, 100)
