@@ -72,6 +72,15 @@ def test_new_words_of_a_batch_are_merged_together(monkeypatch):
     assert set(alone) <= {"\n"}
 
 
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    # Each document has a word of its own, so only one that was learnt from can be told.
+    rows = [(k, " ".join([f"word{chr(97 + k // 26)}{chr(97 + k % 26)}"] * 9)) for k in range(200)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, quality int")
+    weights = quality.train(table(spark, rows), labels, quality.Training(rows=50))
+    scores = {r.doc_id: r.score for r in quality.score(table(spark, rows), weights).collect()}
+    assert max(scores[k] for k in range(0, 200, 2)) < min(scores[k] for k in range(1, 200, 2))
+
+
 def word_sets(rows):
     sets = {}
     for i, text in rows:
