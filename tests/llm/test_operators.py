@@ -81,6 +81,28 @@ def test_quality_is_learnt_from_every_labelled_document(spark):
     assert max(scores[k] for k in range(0, 200, 2)) < min(scores[k] for k in range(1, 200, 2))
 
 
+def test_features_of_labelled_documents_are_shuffled_once(spark, monkeypatch):
+    rng = random.Random(21)
+    documents = table(spark, [(k, prose(rng, 20)) for k in range(300)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200, 400)], "doc_id long, quality int")
+    plans, collect = [], type(documents).toArrow
+
+    def collected(frame):
+        rows = collect(frame)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines())
+        return rows
+
+    monkeypatch.setattr(type(documents), "toArrow", collected)
+    weights = quality.train(documents, labels, quality.Training(rows=20))
+    assert sum("Exchange " in above and "steps#" in below for above, below in zip(plans[-1], plans[-1][1:], strict=False)) == 1
+    # Documents that are marked without having a label change nothing, not even in parts that have no label.
+    monkeypatch.setattr(quality, "_marks", lambda known: np.full(quality._MARKS // 8, 255, np.uint8))
+    assert weights.any() and np.array_equal(weights, quality.train(documents, labels, quality.Training(rows=20)))
+    few = labels.where("doc_id in (210, 211, 390)")
+    alone = quality.train(documents.where("doc_id in (210, 211)"), few, quality.Training(rows=1))
+    assert alone.any() and np.array_equal(alone, quality.train(documents, few, quality.Training(rows=1)))
+
+
 def word_sets(rows):
     sets = {}
     for i, text in rows:
