@@ -94,7 +94,13 @@ def test_features_of_labelled_documents_are_shuffled_once(spark, monkeypatch):
 
     monkeypatch.setattr(type(documents), "toArrow", collected)
     weights = quality.train(documents, labels, quality.Training(rows=20))
-    assert sum("Exchange " in above and "steps#" in below for above, below in zip(plans[-1], plans[-1][1:], strict=False)) == 1
+    # Steps that the features go through stand above them, each less indented: one shuffle by part, one of the weights.
+    made = next(k for k, line in enumerate(plans[-1]) if "MapInArrow" in line and "text#" in line)
+    depth, shuffles = len(plans[-1][made]), 0
+    for line in reversed(plans[-1][:made + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth, shuffles = indent, shuffles + ("Exchange " in line)
+    assert shuffles == 2
     # Documents that are marked without having a label change nothing, not even in parts that have no label.
     monkeypatch.setattr(quality, "_marks", lambda known: np.full(quality._MARKS // 8, 255, np.uint8))
     assert weights.any() and np.array_equal(weights, quality.train(documents, labels, quality.Training(rows=20)))
